@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def _leading_int(col: Column, sep: str) -> Column:
     """The integer before the first ``sep``, surrounding spaces ignored; null if absent."""
     head = F.trim(F.substring_index(col, sep, 1))
-    return F.when((F.instr(col, sep) > 0) & head.rlike(r"^[+-]?[0-9]+$"), head.try_cast("int"))
+    return F.when((F.instr(col, sep) > 0) & head.rlike(r"^[+-]?[0-9]+\z"), head.try_cast("int"))
 
 
 def season(accidentdate: Column) -> Column:
@@ -41,8 +41,8 @@ def accident_day(accidentdate: Column) -> Column:
     Impossible dates such as 2/30/2015 give null.
     """
     t = F.trim(accidentdate)
-    us = F.regexp_extract(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", 0) != ""
-    iso = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", 0) != ""
+    us = F.regexp_extract(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 0) != ""
+    iso = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 0) != ""
     us_day = F.try_to_date(t, F.lit("M/d/yyyy"))
     iso_day = F.try_to_date(t, F.lit("yyyy-MM-dd"))
     return F.when(us, us_day).when(iso, iso_day)

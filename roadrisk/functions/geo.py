@@ -11,7 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 # Degrees to radians, written once so every engine multiplies by the same double.
 DEG_TO_RAD = math.pi / 180.0
 
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _finite(c: Column) -> Column:

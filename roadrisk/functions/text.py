@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_int32(col: Column) -> Column:
@@ -27,4 +27,4 @@ def strip_chars(col: Column, chars: str) -> Column:
 
 def drop_trailing_cr(col: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")

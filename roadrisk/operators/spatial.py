@@ -33,6 +33,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -287,7 +288,8 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
             .withColumn("_s", F.array_min(_candidates(lat, lon, radius_km, carry, START)))
             .withColumn("_e", F.array_min(_candidates(lat, lon, radius_km, carry, END)))
             .drop("eps", "_rlat", "_rlon", "_clat")
-            .where(F.col("_s").isNotNull() | F.col("_e").isNotNull()))
+            .where(F.col("_s").isNotNull() | F.col("_e").isNotNull())
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
     # Matched rows missing one kind within the radius: resolve per distinct location.
     missing = near.where(F.col("_s").isNull() | F.col("_e").isNull()).select(

@@ -43,6 +43,6 @@ def accident_day(accidentdate: Column) -> Column:
     t = F.trim(accidentdate)
     us = F.regexp_extract(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", 0) != ""
     iso = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", 0) != ""
-    us_day = F.try_to_date(t, F.lit("M/d/yyyy"))
-    iso_day = F.try_to_date(t, F.lit("yyyy-MM-dd"))
+    us_day = F.try_to_date(t, "M/d/yyyy")
+    iso_day = F.try_to_date(t, "yyyy-MM-dd")
     return F.when(us, us_day).when(iso, iso_day)

@@ -25,7 +25,7 @@ MATCHED_TABLE = "accident_street_match"
 SCAN_ORDER_TABLE = "accident_street_match_scan_order"
 
 
-def _analysis_columns(df: DataFrame) -> list:
+def analysis_columns(df: DataFrame) -> list:
     return ([F.col("collision_id"),
              season(F.col("accidentdate")).alias("season"),
              time_of_day(F.col("accidenttime")).alias("time_of_day")]
@@ -40,7 +40,7 @@ def matched_accidents(collisions: DataFrame, segments: DataFrame,
     wordrating, distance_km.
     """
     m = spatial.nearest_street(collisions, segments, radius_km, keep_unmatched=False)
-    return m.select(*_analysis_columns(m),
+    return m.select(*analysis_columns(m),
                     F.col("nearest.street_id").alias("street_id"),
                     F.col("nearest.wordrating").alias("wordrating"),
                     F.col("nearest.km").alias("distance_km"))
@@ -50,7 +50,7 @@ def matched_accidents_scan_order(collisions: DataFrame, segments: DataFrame,
                                  radius_km: float = RADIUS_KM) -> DataFrame:
     """The analysis table with the file-order street choice (see ``spatial.scan_order_streets``)."""
     m = spatial.scan_order_streets(collisions, segments, radius_km)
-    return m.select(*_analysis_columns(m),
+    return m.select(*analysis_columns(m),
                     F.col("scan.street_id").alias("street_id"),
                     F.col("scan.wordrating").alias("wordrating"))
 

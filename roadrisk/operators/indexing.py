@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.session import cut_lineage
+
 
 def dense_index(df: DataFrame, order_col: str, out: str = "idx",
                 partitions: int | None = None) -> tuple[DataFrame, int]:
@@ -17,7 +19,7 @@ def dense_index(df: DataFrame, order_col: str, out: str = "idx",
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, F.col(order_col)).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint()
+    ranged = cut_lineage(ranged)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid", (F.sum("_cnt").over(Window.orderBy("_pid")) - F.col("_cnt")).alias("_off"))

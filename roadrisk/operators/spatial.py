@@ -41,6 +41,7 @@ from roadrisk.functions.geo import (DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km,
                                     parse_decimal, valid_point)
 from roadrisk.operators.sizing import (DEFAULT_BROADCAST_LIMIT, broadcast_if_fits,
                                        broadcast_if_small, spread)
+from roadrisk.session import cut_lineage
 
 DEFAULT_RADIUS_KM = 0.3
 START, END = 0, 1
@@ -254,9 +255,9 @@ def _nearest_of_kind_beyond(locations: DataFrame, endpoints: DataFrame, kind: in
         best = (pairs.withColumn("km", km).where(F.col("km") <= rho)
                 .groupBy("lat", "lon")
                 .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
-        best = best.checkpoint()
+        best = cut_lineage(best)
         found.append(best)
-        pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").checkpoint()
+        pending = cut_lineage(pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti"))
         if rho >= math.pi * EARTH_RADIUS_KM or pending.isEmpty():
             break
     out = found[0]
@@ -295,7 +296,7 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     missing = near.where(F.col("_s").isNull() | F.col("_e").isNull()).select(
         F.col(lat).alias("lat"), F.col(lon).alias("lon"),
         F.col("_s").isNull().alias("need_s"), F.col("_e").isNull().alias("need_e")).distinct()
-    missing = missing.checkpoint()
+    missing = cut_lineage(missing)
     fill = {}
     for kind, flag in ((START, "need_s"), (END, "need_e")):
         locs = missing.where(F.col(flag)).select("lat", "lon")

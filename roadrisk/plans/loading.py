@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions.geo import parse_decimal
 from roadrisk.functions.text import parse_int32
 from roadrisk.operators.sinks import replace_table, table_location, write_key_count_report
 from roadrisk.schemas import COLLISION_NAMES
@@ -274,4 +273,3 @@ ACCIDENT_LINE_VALIDATION_SQL = _status_sql("collision_lines", 20, "accidentdate"
                                            [3] + list(range(8, 16)), [4, 5], [], [])
 STREET_LINE_VALIDATION_SQL = _status_sql("segment_lines", 11, "startx", [4, 5, 6, 8], [], [0, 1, 2, 3], [10])
 
-COLLISION_LATEST_RECORDS_COUNT_SQL = "SELECT count(DISTINCT collision_id) FROM collisions"

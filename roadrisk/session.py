@@ -37,19 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs cut lineage into and keep stream progress in.
 
-    Jobs that cut lineage write there, so the data survives the loss of any
-    executor. The setting must be made by whoever configures the cluster; a
-    missing setting is an error rather than a silent fall back to a
-    machine-local folder.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the
+    checkpoint folder already set on the context, else a ``_checkpoints``
+    folder inside the session's warehouse, which every executor reaches just
+    as it reaches the tables. Data written there survives the loss of any
+    executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that persist state")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -58,3 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the saved copy."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -152,7 +152,7 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
 
 def _join_cells(points: DataFrame, cells: DataFrame, how: str,
                 broadcast_limit: int) -> DataFrame:
-    cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol")
+    cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
     cells, _ = broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)
     cond = (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol"))
     return points.join(cells, cond, how).drop("_cband", "_ccol", "_band", "_col")
@@ -213,10 +213,13 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_cells(located, cells, "left" if keep_unmatched else "inner", broadcast_limit)
     best = F.array_min(_candidates(lat, lon, radius_km, carry))
-    res = joined.withColumn(out, best).drop("eps", "_rlat", "_rlon", "_clat")
-    if not keep_unmatched:
-        res = res.where(F.col(out).isNotNull())
-    return res
+    helpers = ["eps", "_rlat", "_rlon", "_clat"]
+    if keep_unmatched:
+        return joined.withColumn(out, best).drop(*helpers)
+    # Rows without a match yield nothing from the generator; unlike a filter on
+    # the result, this evaluates the candidate search once per row.
+    keep = [c for c in joined.columns if c not in helpers]
+    return joined.select(*keep, F.explode(F.filter(F.array(best), lambda b: b.isNotNull())).alias(out))
 
 
 def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -229,21 +232,22 @@ def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAUL
 
 
 def _nearest_of_kind_beyond(locations: DataFrame, endpoints: DataFrame, kind: int,
-                            radius_km: float, carry: tuple[str, ...]) -> DataFrame:
+                            radius_km: float, carry: tuple[str, ...], growth: float = 8.0) -> DataFrame:
     """For distinct locations (lat, lon) lacking an endpoint of ``kind`` within the radius,
-    the nearest such endpoint anywhere, found at doubling radii.
+    the nearest such endpoint anywhere, found at growing radii.
 
     Each round joins only the still unresolved locations with the endpoints
     copied into cells of the current radius and accepts a minimum only when it
     lies within that radius, which makes it the true nearest. Rounds stop
-    when every location is resolved or the radius spans the globe.
+    when every location is resolved or the radius spans the globe, so a point
+    at 0/0 far from the city needs about six rounds, not one per doubling.
     """
     eps = endpoints.where(F.col("kind") == kind)
-    pending = locations
+    pending = locations.persist()
     found = []
     rho = radius_km
     while True:
-        rho *= 2.0
+        rho *= growth
         grid = Grid(rho)
         cells = endpoint_cells(eps, grid).select(
             F.col("band").alias("_cband"), F.col("col").alias("_ccol"),
@@ -255,15 +259,15 @@ def _nearest_of_kind_beyond(locations: DataFrame, endpoints: DataFrame, kind: in
         best = (pairs.withColumn("km", km).where(F.col("km") <= rho)
                 .groupBy("lat", "lon")
                 .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
-        best = cut_lineage(best)
+        best = best.persist()
         found.append(best)
-        pending = cut_lineage(pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti"))
-        if rho >= math.pi * EARTH_RADIUS_KM or pending.isEmpty():
+        pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").persist()
+        if rho >= math.pi * EARTH_RADIUS_KM or pending.count() == 0:
             break
     out = found[0]
     for extra in found[1:]:
         out = out.unionByName(extra)
-    return out
+    return cut_lineage(out)
 
 
 def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -285,11 +289,13 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     cells = cell_table(ends, grid, carry)
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_cells(located, cells, "inner", broadcast_limit)
-    near = (joined
-            .withColumn("_s", F.array_min(_candidates(lat, lon, radius_km, carry, START)))
-            .withColumn("_e", F.array_min(_candidates(lat, lon, radius_km, carry, END)))
-            .drop("eps", "_rlat", "_rlon", "_clat")
-            .where(F.col("_s").isNotNull() | F.col("_e").isNotNull())
+    helpers = ["eps", "_rlat", "_rlon", "_clat"]
+    keep = [c for c in joined.columns if c not in helpers]
+    pair = F.struct(F.array_min(_candidates(lat, lon, radius_km, carry, START)).alias("s"),
+                    F.array_min(_candidates(lat, lon, radius_km, carry, END)).alias("e"))
+    near = (joined.select(*keep, F.explode(F.filter(F.array(pair), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
+                          .alias("_p"))
+            .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e"))
             .persist(StorageLevel.MEMORY_AND_DISK))
 
     # Matched rows missing one kind within the radius: resolve per distinct location.

@@ -147,7 +147,8 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
             .withColumn("_col", F.when(ok, grid.col(F.col(lon), F.col("_band"))))
             .withColumn("_rlat", F.col(lat) * DEG_TO_RAD)
             .withColumn("_rlon", F.col(lon) * DEG_TO_RAD)
-            .withColumn("_clat", F.cos(F.col(lat) * DEG_TO_RAD)))
+            .withColumn("_clat", F.cos(F.col(lat) * DEG_TO_RAD))
+            .withColumn("_dlon", grid.lon_gap(F.col("_band"))))
 
 
 def _join_cells(points: DataFrame, cells: DataFrame, how: str,
@@ -158,43 +159,36 @@ def _join_cells(points: DataFrame, cells: DataFrame, how: str,
     return points.join(cells, cond, how).drop("_cband", "_ccol", "_band", "_col")
 
 
-def _candidates(lat: str, lon: str, radius_km: float, carry: tuple[str, ...],
-                kind: int | None = None) -> Column:
-    """Endpoints of the row's cell within the radius, as structs ordered (km, street_id, ...).
+def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...],
+                     kind: int | None = None) -> Column:
+    """The row's nearest endpoint among those filed under its cell, as (km, street_id, carried
+    columns), or null when none lies within the radius.
 
-    Elements are screened in three cheap steps (latitude gap, then the
-    haversine term a = sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2), which grows with
-    distance, against sin²(r/2R) plus a relative slack far above rounding
-    error); only the few survivors get the exact distance, which decides the
-    match. The exact distance is built in stages so no subexpression is
-    evaluated twice.
+    Each element first passes a box test in plain arithmetic (latitude gap,
+    and longitude gap wrapping at the antimeridian, both bounded by the
+    row's band). Survivors are ranked by the haversine term
+    a = sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2), which grows with distance, with
+    ties to the lowest street_id. Only the winner gets the exact distance,
+    which decides the radius test.
     """
-    eps = F.col("eps")
-    a_max = math.sin(radius_km / EARTH_RADIUS_KM / 2.0) ** 2 * (1 + 1e-6)
     dlat_max = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-6) + 1e-9
 
+    def keep(e):
+        dlon = F.abs(e["elon"] - F.col(lon))
+        box = ((F.abs(e["elat"] - F.col(lat)) <= dlat_max)
+               & (F.least(dlon, 360.0 - dlon) <= F.col("_dlon")))
+        return box if kind is None else (e["kind"] == kind) & box
+
     def term(e):
         return (F.pow(F.sin((e["rlat"] - F.col("_rlat")) / 2.0), 2)
                 + F.col("_clat") * e["clat"] * F.pow(F.sin((e["rlon"] - F.col("_rlon")) / 2.0), 2))
 
-    def keep(e):
-        near = (F.abs(e["elat"] - F.col(lat)) <= dlat_max) & (term(e) <= a_max)
-        return near if kind is None else (e["kind"] == kind) & near
-
-    close = F.filter(eps, keep)
-    # Exact distance, by the same formula and operation order as ``haversine_km``.
-    halves = F.transform(close, lambda e: F.struct(
-        F.sin((e["elat"] - F.col(lat)) * DEG_TO_RAD / 2.0).alias("s1"),
-        F.sin((e["elon"] - F.col(lon)) * DEG_TO_RAD / 2.0).alias("s2"),
-        e["clat"].alias("clat"), e["street_id"].alias("street_id"),
-        *[e[c].alias(c) for c in carry]))
-    terms = F.transform(halves, lambda h: F.struct(
-        F.least(h["s1"] * h["s1"] + F.col("_clat") * h["clat"] * h["s2"] * h["s2"], F.lit(1.0)).alias("a"),
-        h["street_id"].alias("street_id"), *[h[c].alias(c) for c in carry]))
-    dist = F.transform(terms, lambda t: F.struct(
-        (2.0 * EARTH_RADIUS_KM * F.atan2(F.sqrt(t["a"]), F.sqrt(1.0 - t["a"]))).alias("km"),
-        t["street_id"].alias("street_id"), *[t[c].alias(c) for c in carry]))
-    return F.filter(dist, lambda d: d["km"] <= radius_km)
+    ranked = F.transform(F.filter("eps", keep), lambda e: F.struct(
+        term(e).alias("a"), e["street_id"].alias("street_id"), e.alias("e")))
+    win = F.array_min(ranked)
+    km = haversine_km(F.col(lat), F.col(lon), win["e"]["elat"], win["e"]["elon"])
+    return F.when(km <= radius_km, F.struct(km.alias("km"), win["street_id"].alias("street_id"),
+                                            *[win["e"][c].alias(c) for c in carry]))
 
 
 def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -212,14 +206,15 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     cells = cell_table(street_endpoints(streets, carry=carry), grid, carry)
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_cells(located, cells, "left" if keep_unmatched else "inner", broadcast_limit)
-    best = F.array_min(_candidates(lat, lon, radius_km, carry))
-    helpers = ["eps", "_rlat", "_rlon", "_clat"]
+    best = _nearest_in_cell(lat, lon, radius_km, carry)
+    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
     if keep_unmatched:
         return joined.withColumn(out, best).drop(*helpers)
     # Rows without a match yield nothing from the generator; unlike a filter on
     # the result, this evaluates the candidate search once per row.
     keep = [c for c in joined.columns if c not in helpers]
-    return joined.select(*keep, F.explode(F.filter(F.array(best), lambda b: b.isNotNull())).alias(out))
+    found = joined.withColumn(out, best)
+    return found.select(*keep, F.explode(F.filter(F.array(F.col(out)), lambda b: b.isNotNull())).alias(out))
 
 
 def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -289,12 +284,13 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     cells = cell_table(ends, grid, carry)
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_cells(located, cells, "inner", broadcast_limit)
-    helpers = ["eps", "_rlat", "_rlon", "_clat"]
+    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
     keep = [c for c in joined.columns if c not in helpers]
-    pair = F.struct(F.array_min(_candidates(lat, lon, radius_km, carry, START)).alias("s"),
-                    F.array_min(_candidates(lat, lon, radius_km, carry, END)).alias("e"))
-    near = (joined.select(*keep, F.explode(F.filter(F.array(pair), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
-                          .alias("_p"))
+    pair = F.struct(_nearest_in_cell(lat, lon, radius_km, carry, START).alias("s"),
+                    _nearest_in_cell(lat, lon, radius_km, carry, END).alias("e"))
+    near = (joined.withColumn("_pair", pair)
+            .select(*keep, F.explode(F.filter(F.array(F.col("_pair")), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
+                    .alias("_p"))
             .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e"))
             .persist(StorageLevel.MEMORY_AND_DISK))
 

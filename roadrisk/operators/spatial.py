@@ -82,6 +82,17 @@ class Grid:
         gap = F.degrees(2.0 * F.asin(F.least(ratio, F.lit(1.0)))) * (1 + _SLACK) + 1e-12
         return F.when((c_min <= 1e-12) | (ratio >= 1.0), F.lit(360.0)).otherwise(F.least(gap, F.lit(360.0)))
 
+    def band_table(self, spark) -> DataFrame:
+        """Geometry of every latitude band (plus one beyond each pole): band, gap, n.
+
+        Its size depends only on the radius (about 67,000 bands at 300 m), never
+        on the data, so it is always safe to broadcast.
+        """
+        last = int(math.floor(180.0 / self.band_deg)) + 1
+        t = spark.range(-1, last + 1).select(F.col("id").alias("band"))
+        t = t.withColumn("gap", self.lon_gap(F.col("band")))
+        return F.broadcast(t.withColumn("n", F.greatest(F.floor(F.lit(360.0) / F.col("gap")), F.lit(1))))
+
     def n_cols(self, band: Column) -> Column:
         return F.greatest(F.floor(F.lit(360.0) / self.lon_gap(band)), F.lit(1))
 
@@ -90,15 +101,15 @@ class Grid:
         width = F.lit(360.0) / n
         return F.pmod(F.floor((lon + 180.0) / width), n)
 
-    def cover_cols(self, lon: Column, band: Column) -> Column:
-        """Every cell of ``band`` holding a longitude within the band's gap of ``lon``."""
-        n = self.n_cols(band)
+    def cover_cols(self, lon: Column, gap: Column, n: Column) -> Column:
+        """Every cell of a band (with longitude gap ``gap`` and ``n`` cells) holding a longitude
+        within ``gap`` of ``lon``. Cells are at least ``gap`` wide, so the span covers at most
+        three of them; the fourth candidate only guards against rounding."""
         width = F.lit(360.0) / n
-        gap = self.lon_gap(band)
         first = F.floor((lon + 180.0 - gap) / width)
         last = F.floor((lon + 180.0 + gap) / width)
-        return F.when(n == 1, F.array(F.lit(0).cast("long"))).otherwise(
-            F.array_distinct(F.transform(F.sequence(first, last), lambda c: F.pmod(c, n))))
+        cand = [F.when(first + i <= last, F.pmod(first + i, n)) for i in range(4)]
+        return F.array_distinct(F.array_compact(F.array(*cand)))
 
 
 def street_endpoints(streets: DataFrame, id_col: str = "street_id",
@@ -126,8 +137,10 @@ def street_endpoints(streets: DataFrame, id_col: str = "street_id",
 def endpoint_cells(endpoints: DataFrame, grid: Grid) -> DataFrame:
     """Copy each endpoint into every cell an accident within the radius can fall in."""
     b0 = grid.band(F.col("elat"))
-    with_bands = endpoints.withColumn("band", F.explode(F.sequence(b0 - 1, b0 + 1)))
-    return with_bands.withColumn("col", F.explode(grid.cover_cols(F.col("elon"), F.col("band"))))
+    with_bands = endpoints.withColumn("band", F.explode(F.array(b0 - 1, b0, b0 + 1)))
+    geo = with_bands.join(grid.band_table(endpoints.sparkSession), "band")
+    cols = geo.withColumn("_cols", grid.cover_cols(F.col("elon"), F.col("gap"), F.col("n")))
+    return cols.withColumn("col", F.explode("_cols")).drop("gap", "n", "_cols")
 
 
 def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("wordrating",)) -> DataFrame:
@@ -141,14 +154,17 @@ def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("word
 
 
 def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
+    """Add the row's band and cell, its radians and cosine, and its band's longitude gap."""
     ok = valid_point(F.col(lat), F.col(lon))
-    band = F.when(ok, grid.band(F.col(lat)))
-    return (points.withColumn("_band", band)
-            .withColumn("_col", F.when(ok, grid.col(F.col(lon), F.col("_band"))))
+    bands = grid.band_table(points.sparkSession).select(
+        F.col("band").alias("_band"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
+    located = points.withColumn("_band", F.when(ok, grid.band(F.col(lat)))).join(bands, "_band", "left")
+    return (located
+            .withColumn("_col", F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
             .withColumn("_rlat", F.col(lat) * DEG_TO_RAD)
             .withColumn("_rlon", F.col(lon) * DEG_TO_RAD)
             .withColumn("_clat", F.cos(F.col(lat) * DEG_TO_RAD))
-            .withColumn("_dlon", grid.lon_gap(F.col("_band"))))
+            .drop("_n"))
 
 
 def _join_cells(points: DataFrame, cells: DataFrame, how: str,
@@ -226,45 +242,84 @@ def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAUL
                           carry=(), broadcast_limit=broadcast_limit).select(*cols)
 
 
-def _nearest_of_kind_beyond(locations: DataFrame, endpoints: DataFrame, kind: int,
-                            radius_km: float, carry: tuple[str, ...], growth: float = 8.0) -> DataFrame:
-    """For distinct locations (lat, lon) lacking an endpoint of ``kind`` within the radius,
+def _nearest_beyond(locations: DataFrame, endpoints: DataFrame, radius_km: float, carry: tuple[str, ...],
+                    growth: float = 8.0, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """For distinct (lat, lon, kind) lacking an endpoint of that kind within the radius,
     the nearest such endpoint anywhere, found at growing radii.
 
     Each round joins only the still unresolved locations with the endpoints
-    copied into cells of the current radius and accepts a minimum only when it
-    lies within that radius, which makes it the true nearest. Rounds stop
-    when every location is resolved or the radius spans the globe, so a point
-    at 0/0 far from the city needs about six rounds, not one per doubling.
+    copied into cells of the current radius, keyed by (kind, cell), and
+    accepts a minimum only when it lies within that radius, which makes it
+    the true nearest. Rounds stop when every location is resolved or the
+    radius spans the globe, so a point at 0/0 far from the city needs about
+    six rounds. The unresolved set only shrinks; its size is tracked without
+    extra jobs and decides whether it is broadcast.
     """
-    eps = endpoints.where(F.col("kind") == kind)
     pending = locations.persist()
+    left = pending.count()
+    if left == 0:
+        return None
     found = []
     rho = radius_km
-    while True:
+    while left > 0:
         rho *= growth
         grid = Grid(rho)
-        cells = endpoint_cells(eps, grid).select(
-            F.col("band").alias("_cband"), F.col("col").alias("_ccol"),
+        cells = endpoint_cells(endpoints, grid).select(
+            F.col("kind").alias("_ckind"), F.col("band").alias("_cband"), F.col("col").alias("_ccol"),
             "elat", "elon", "street_id", *carry)
-        located = pending.withColumn("_band", grid.band(F.col("lat"))).withColumn(
-            "_col", grid.col(F.col("lon"), F.col("_band")))
-        pairs = located.join(cells, (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")))
+        located = _locate(pending, "lat", "lon", grid).drop("_rlat", "_rlon", "_clat", "_dlon")
+        if left * 64 <= broadcast_limit:
+            located = F.broadcast(located)
+        pairs = located.join(cells, (F.col("kind") == F.col("_ckind")) & (F.col("_band") == F.col("_cband"))
+                             & (F.col("_col") == F.col("_ccol")))
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("elat"), F.col("elon"))
         best = (pairs.withColumn("km", km).where(F.col("km") <= rho)
-                .groupBy("lat", "lon")
-                .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
-        best = best.persist()
+                .groupBy("lat", "lon", "kind")
+                .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best"))
+                .persist())
         found.append(best)
-        pending = pending.join(best.select("lat", "lon"), ["lat", "lon"], "left_anti").persist()
-        if rho >= math.pi * EARTH_RADIUS_KM or pending.count() == 0:
+        left -= best.count()
+        if rho >= math.pi * EARTH_RADIUS_KM:
             break
+        pending = pending.join(best.select("lat", "lon", "kind"), ["lat", "lon", "kind"], "left_anti").persist()
+    if not found:
+        return None
     out = found[0]
     for extra in found[1:]:
         out = out.unionByName(extra)
     return cut_lineage(out)
 
 
+def _nearest_within_levels(locations: DataFrame, endpoints: DataFrame, radius_km: float, levels: list[int],
+                           carry: tuple[str, ...], broadcast_limit: int) -> DataFrame:
+    """Nearest endpoint of each location's kind, searched within radius_km · 2^level.
+
+    The level comes from a known endpoint of that kind, so the true nearest
+    lies within that radius. Every level present gets its own grid; all of
+    them are resolved in one join keyed by (level, kind, cell).
+    """
+    cells, located = None, None
+    for lv in levels:
+        grid = Grid(radius_km * (2 ** lv))
+        c = endpoint_cells(endpoints, grid).select(
+            F.lit(lv).alias("_clevel"), F.col("kind").alias("_ckind"), F.col("band").alias("_cband"),
+            F.col("col").alias("_ccol"), "elat", "elon", "street_id", *carry)
+        loc = _locate(locations.where(F.col("level") == lv), "lat", "lon", grid).select(
+            "lat", "lon", "kind", "level", "_band", "_col")
+        cells = c if cells is None else cells.unionByName(c)
+        located = loc if located is None else located.unionByName(loc)
+    n = locations.count()
+    if n * 64 <= broadcast_limit:
+        located = F.broadcast(located)
+    pairs = located.join(cells, (F.col("level") == F.col("_clevel")) & (F.col("kind") == F.col("_ckind"))
+                         & (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")))
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("elat"), F.col("elon"))
+    best = (pairs.withColumn("km", km).where(F.col("km") <= radius_km * F.pow(F.lit(2.0), F.col("level")))
+            .groupBy("lat", "lon", "kind")
+            .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
+    return cut_lineage(best)
+
+
 def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                        lat: str = "latitude", lon: str = "longitude",
                        carry: tuple[str, ...] = ("wordrating",),
@@ -294,30 +349,44 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
             .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e"))
             .persist(StorageLevel.MEMORY_AND_DISK))
 
-    # Matched rows missing one kind within the radius: resolve per distinct location.
+    # Matched rows missing one kind within the radius: resolve per distinct location and kind.
+    # The street found within the radius bounds the search when it has a valid endpoint of
+    # the missing kind; one job then resolves every bounded location at once.
     missing = near.where(F.col("_s").isNull() | F.col("_e").isNull()).select(
         F.col(lat).alias("lat"), F.col(lon).alias("lon"),
-        F.col("_s").isNull().alias("need_s"), F.col("_e").isNull().alias("need_e")).distinct()
-    missing = cut_lineage(missing)
-    fill = {}
-    for kind, flag in ((START, "need_s"), (END, "need_e")):
-        locs = missing.where(F.col(flag)).select("lat", "lon")
-        if locs.isEmpty():
-            fill[kind] = None
-        else:
-            fill[kind] = _nearest_of_kind_beyond(locs, ends, kind, radius_km, carry)
+        F.when(F.col("_s").isNull(), F.lit(START)).otherwise(F.lit(END)).alias("kind"),
+        F.coalesce(F.col("_s.street_id"), F.col("_e.street_id")).alias("_via")).distinct()
+    own = ends.select(F.col("street_id").alias("_via"), F.col("kind").alias("kind"),
+                      F.col("elat").alias("_blat"), F.col("elon").alias("_blon"))
+    own, _ = broadcast_if_small(own, 40, broadcast_limit)
+    bound = haversine_km(F.col("lat"), F.col("lon"), F.col("_blat"), F.col("_blon"))
+    level = F.greatest(F.ceil(F.log2(bound / radius_km)), F.lit(1)).cast("int")
+    missing = cut_lineage(missing.join(own, ["_via", "kind"], "left")
+                          .select("lat", "lon", "kind", F.when(F.col("_blat").isNotNull(), level).alias("level"))
+                          .groupBy("lat", "lon", "kind").agg(F.min("level").alias("level")))
+    parts = []
+    levels = [r[0] for r in missing.where(F.col("level").isNotNull()).select("level").distinct().collect()]
+    if levels:
+        parts.append(_nearest_within_levels(missing.where(F.col("level").isNotNull()), ends, radius_km, levels,
+                                            carry, broadcast_limit))
+    unbounded = missing.where(F.col("level").isNull()).select("lat", "lon", "kind")
+    far_open = _nearest_beyond(unbounded, ends, radius_km, carry, broadcast_limit=broadcast_limit)
+    if far_open is not None:
+        parts.append(far_open)
+    far = None
+    for part in parts:
+        far = part if far is None else far.unionByName(part)
 
     res = near
-    for kind, name in ((START, "_s"), (END, "_e")):
-        if fill[kind] is None:
-            continue
-        f = fill[kind].select(F.col("lat").alias(f"{name}lat"), F.col("lon").alias(f"{name}lon"),
-                              F.col("best").alias(f"{name}far"))
-        f, _ = broadcast_if_small(f, 96, broadcast_limit)
-        res = (res.join(f, (F.col(lat) == F.col(f"{name}lat")) & (F.col(lon) == F.col(f"{name}lon"))
-                        & F.col(name).isNull(), "left")
-               .withColumn(name, F.coalesce(F.col(name), F.col(f"{name}far")))
-               .drop(f"{name}lat", f"{name}lon", f"{name}far"))
+    if far is not None:
+        far, _ = broadcast_if_small(far, 96, broadcast_limit)
+        for kind, name in ((START, "_s"), (END, "_e")):
+            f = far.where(F.col("kind") == kind).select(
+                F.col("lat").alias(f"{name}lat"), F.col("lon").alias(f"{name}lon"), F.col("best").alias(f"{name}far"))
+            res = (res.join(f, (F.col(lat) == F.col(f"{name}lat")) & (F.col(lon) == F.col(f"{name}lon"))
+                            & F.col(name).isNull(), "left")
+                   .withColumn(name, F.coalesce(F.col(name), F.col(f"{name}far")))
+                   .drop(f"{name}lat", f"{name}lon", f"{name}far"))
 
     pick = F.when(F.col("_s").isNull(), F.col("_e")).when(F.col("_e").isNull(), F.col("_s")).when(
         F.col("_e.street_id") > F.col("_s.street_id"), F.col("_e")).otherwise(F.col("_s"))

@@ -103,3 +103,13 @@ def test_plan_is_an_equi_join_without_python(spark):
     assert "BroadcastHashJoin" in plan or "SortMergeJoin" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "EvalPython" not in plan
+
+
+def test_scan_order_without_a_bound_searches_outwards(spark):
+    # The only street within reach has no readable end point, so the nearest end lies ~100 km away.
+    streets = [(10, "40.701", "-74.0", "NaN", "-74.0", "good"), (11, "41.5", "-74.0", "41.6", "-74.0", "fair")]
+    a = spark.createDataFrame([(1, 40.7, -74.0)], ACC)
+    r = spatial.scan_order_streets(a, _streets(spark, streets)).collect()[0]
+    assert r["nearest_start"]["street_id"] == 10 and r["nearest_end"]["street_id"] == 11
+    assert abs(r["nearest_end"]["km"] - 100.0755) < 0.001
+    assert (r["scan"]["street_id"], r["scan"]["wordrating"]) == (11, "fair")

@@ -167,14 +167,31 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
             .drop("_n"))
 
 
-def _join_cells(points: DataFrame, cells: DataFrame, how: str,
-                broadcast_limit: int) -> DataFrame:
+def prepare_cells(streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
+                  carry: tuple[str, ...] = ("wordrating",),
+                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """The street cell table, persisted, measured once and hinted for broadcast when it fits.
+
+    Jobs that match many batches against the same streets (a stream) build it once.
+    """
+    cells = cell_table(street_endpoints(streets, carry=carry), Grid(radius_km), carry)
     cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
     cells, _ = broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)
+    return cells
+
+
+def _join_prepared(points: DataFrame, cells: DataFrame, how: str) -> DataFrame:
     cond = (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol"))
     return points.join(cells, cond, how).drop("_cband", "_ccol", "_band", "_col")
 
 
+def _join_cells(points: DataFrame, cells: DataFrame, how: str,
+                broadcast_limit: int) -> DataFrame:
+    cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
+    cells, _ = broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)
+    return _join_prepared(points, cells, how)
+
+
 def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...],
                      kind: int | None = None) -> Column:
     """The row's nearest endpoint among those filed under its cell, as (km, street_id, carried
@@ -210,7 +227,7 @@ def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...
 def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                    lat: str = "latitude", lon: str = "longitude", keep_unmatched: bool = True,
                    carry: tuple[str, ...] = ("wordrating",), out: str = "nearest",
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, cells: DataFrame | None = None) -> DataFrame:
     """Add struct ``out`` = (km, street_id, carried columns) of the street owning the
     nearest valid endpoint within ``radius_km`` (inclusive), ties to the lowest street_id.
 
@@ -219,9 +236,10 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     match; otherwise those rows are dropped. Invalid points never match.
     """
     grid = Grid(radius_km)
-    cells = cell_table(street_endpoints(streets, carry=carry), grid, carry)
+    if cells is None:
+        cells = prepare_cells(streets, radius_km, carry, broadcast_limit)
     located = _locate(spread(points), lat, lon, grid)
-    joined = _join_cells(located, cells, "left" if keep_unmatched else "inner", broadcast_limit)
+    joined = _join_prepared(located, cells, "left" if keep_unmatched else "inner")
     best = _nearest_in_cell(lat, lon, radius_km, carry)
     helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
     if keep_unmatched:

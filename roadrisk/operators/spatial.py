@@ -234,6 +234,8 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     Every input row is handled on its own, so repeated rows give repeated
     output rows. With ``keep_unmatched`` the struct is null for rows without a
     match; otherwise those rows are dropped. Invalid points never match.
+    ``cells`` may hold a table from ``prepare_cells`` for the same radius and
+    carried columns, so repeated calls skip rebuilding it.
     """
     grid = Grid(radius_km)
     if cells is None:

@@ -48,7 +48,7 @@ def test_accident_day(spark):
     assert got == [d, d, d, None, None, None, None, None]
 
 
-def test_haversine_reference_distances(spark):
+def test_haversine_known_distances(spark):
     # Points along one meridian; distances worked out independently of Spark.
     rows = [(40.7, -74.0, 40.7026, -74.0), (40.7, -74.0, 40.7027, -74.0), (40.7, -74.0, 40.695, -74.0)]
     got = _one(spark, rows, "a double, b double, c double, d double",

@@ -149,6 +149,11 @@ def judge_documents(docs: DataFrame, rules: DecisionList, keep: list[str]) -> Da
             .withColumn("kept", ~F.col("base_failed") & (F.col("rule") == 0)))
 
 
+def kept_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
+    """The rows of ``docs`` that pass the base test and every rule, columns unchanged."""
+    return judge_documents(docs, rules, docs.columns).where("kept").select(docs.columns)
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base test and rules learned from the labelled ones.
 

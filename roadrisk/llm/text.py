@@ -90,7 +90,9 @@ def with_statistics(docs: DataFrame, keep: list[str], repeats: bool = True) -> D
             df = df.withColumn(name, step)
     else:
         df = df.withColumn("n_repeat_words", F.lit(0).cast("long"))
-    return df.select(*keep, *STATISTICS)
+    # A later filter on a statistic would be moved below the steps above and then repeat them for every word.
+    # The row number is not deterministic, which keeps such filters here.
+    return df.withColumn("_row", F.monotonically_increasing_id()).where("_row >= 0").select(*keep, *STATISTICS)
 
 
 def ratios() -> dict[str, Column]:

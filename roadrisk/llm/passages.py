@@ -26,6 +26,8 @@ PASSAGE = 200
 SPREAD, GRAM = 100, 12
 #: Bytes of a text worked on at a time.
 CHUNK = 2**19
+#: Stretches compared in one task at a time.
+GROUP_ROWS = 10_000
 _PLACE = np.uint64(2**20 - 1)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -102,22 +104,59 @@ def _stretch_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, first long, more short, half long, whole long")
 
 
-def _passage_rows(docs: DataFrame) -> DataFrame:
-    """One row per passage start of the listed stretches: doc, first, half, passage rank."""
+def _passages(data: np.ndarray, n: int) -> np.ndarray:
+    """Ranks of the first ``n`` passages of some bytes."""
+    starts = np.arange(n)
+    return Ranks(data)(starts, starts + PASSAGE).view(np.int64)
+
+
+def _stretch_bytes(listed: DataFrame) -> DataFrame:
+    """One row per listed stretch with the bytes of its passages: half, doc, first, data."""
     def run(batches):
         for batch in batches:
-            for key, text, runs in zip(*batch.columns, strict=True):
-                data, out = _bytes(text), []
-                for r in runs.as_py():
-                    first, n = r["first"], r["more"] + 1
-                    rank, starts = Ranks(data[first: first + n + PASSAGE - 1]), np.arange(n)
-                    out.append((starts + first, np.full(n, r["half"]), rank(starts, starts + PASSAGE).view(np.int64)))
-                first, half, rank = map(np.concatenate, zip(*out, strict=True))
+            for _, text, key, runs in zip(*batch.columns, strict=True):
+                data, runs = _bytes(text), runs.as_py()
+                pieces = [data[r["first"]: r["first"] + r["more"] + PASSAGE].tobytes() for r in runs]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), key.as_py())), pa.array(first), pa.array(half), pa.array(rank)],
-                    ["doc", "first", "half", "passage"])
+                    [pa.array([r["half"] for r in runs]), pa.array([key.as_py()] * len(runs)),
+                     pa.array([r["first"] for r in runs]), pa.array(pieces, pa.binary())], ["half", "doc", "first", "data"])
 
-    return docs.mapInArrow(run, "doc long, first long, half long, passage long")
+    return listed.mapInArrow(run, "half long, doc long, first long, data binary")
+
+
+def _passage_rows(pieces: DataFrame) -> DataFrame:
+    """One row per passage of the given stretches: half, passage rank, doc, first."""
+    def run(batches):
+        for batch in batches:
+            for half, key, first, data in zip(*batch.columns, strict=True):
+                ranks = _passages(np.frombuffer(data.as_py(), np.uint8), len(data.as_py()) - PASSAGE + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ranks), half.as_py())), pa.array(ranks), pa.array(np.full(len(ranks), key.as_py())),
+                     pa.array(np.arange(len(ranks)) + first.as_py())], ["half", "passage", "doc", "first"])
+
+    return pieces.mapInArrow(run, "half long, passage long, doc long, first long")
+
+
+def _compare(pieces: pa.Table) -> pa.Table:
+    """Runs of repeated passages among stretches whose equal halves are all present."""
+    data = [np.frombuffer(d.as_py(), np.uint8) for d in pieces["data"]]
+    sizes = np.array([len(d) - PASSAGE + 1 for d in data])
+    ranks = np.concatenate([_passages(d, n) for d, n in zip(data, sizes, strict=True)])
+    half = np.repeat(pieces["half"].to_numpy(), sizes)
+    order = np.lexsort((ranks, half))
+    same = (ranks[order][1:] == ranks[order][:-1]) & (half[order][1:] == half[order][:-1])
+    again = np.zeros(len(ranks), dtype=bool)
+    again[order] = np.append(same, False) | np.append(False, same)
+    ends = np.cumsum(sizes)
+    opens = again.copy()
+    opens[1:] &= ~again[:-1]
+    opens[ends[:-1]] = again[ends[:-1]]
+    at = np.flatnonzero(opens)
+    lengths = np.bincount(np.cumsum(opens)[again] - 1, minlength=len(at))
+    owner = np.searchsorted(ends, at, side="right")
+    return pa.table({"doc": pieces["doc"].to_numpy()[owner],
+                     "first": pieces["first"].to_numpy()[owner] + at - (ends - sizes)[owner],
+                     "more": (lengths - 1).astype("i2")})
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -128,8 +167,11 @@ def _saved(df: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passage starts that repeat, as runs (doc, first, more), for texts keyed by ``_doc``."""
-    rows = _stretch_rows(docs)
+    """Passage starts that repeat, as runs (doc, first, more), for texts keyed by ``_doc``.
+
+    ``docs`` has doc_id, text and _doc.
+    """
+    rows = _stretch_rows(docs.select("_doc", "text"))
     common = rows.groupBy("half").count().where("count > 1").select("half")
     rows = _saved(rows.join(common, "half"))
     kinds = _saved(rows.groupBy("half", "whole").agg(
@@ -137,13 +179,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sure = rows.join(kinds.where("n > 1").select("half", "whole"), ["half", "whole"]).select("doc", "first", "more")
     # Where stretches agree only in part, one of each kind is compared passage by passage.
     mixed = kinds.groupBy("half").agg(F.count("*").alias("_kinds"), F.min("n").alias("_rarest")).where(
-        "_kinds > 1 and _rarest = 1").select("half")
-    partly = kinds.join(mixed, "half").groupBy(F.col("one.doc").alias("_doc")).agg(
-        F.collect_list(F.struct("one.first", "one.more", "half")).alias("runs"))
-    single = _passage_rows(docs.join(partly, "_doc").select("_doc", "text", "runs"))
+        "_kinds > 1 and _rarest = 1")
+
+    def pieces(halves: DataFrame) -> DataFrame:
+        runs = kinds.join(halves.select("half"), "half").groupBy(F.col("one.doc").alias("_doc")).agg(
+            F.collect_list(F.struct("one.first", "one.more", "half")).alias("runs"))
+        return _stretch_bytes(docs.join(runs, "_doc").select("doc_id", "text", "_doc", "runs"))
+
+    # Few stretches with one half meet in a task. A half shared by many is spread over its passages instead.
+    groups = kinds.count() // GROUP_ROWS + 1
+    few = pieces(mixed.where(F.col("_kinds") <= GROUP_ROWS)).groupBy(F.pmod("half", F.lit(groups))).applyInArrow(
+        _compare, "doc long, first long, more short")
+    single = _passage_rows(pieces(mixed.where(F.col("_kinds") > GROUP_ROWS)))
     again = single.groupBy("half", "passage").count().where("count > 1").select("half", "passage")
-    found = single.join(again, ["half", "passage"]).select("doc", "first", F.lit(0).cast("short").alias("more"))
-    return sure.unionByName(found)
+    many = single.join(again, ["half", "passage"]).select("doc", "first", F.lit(0).cast("short").alias("more"))
+    return sure.unionByName(few).unionByName(many)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -155,7 +205,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     that repeat a text lose all of it.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("_doc"))
-    runs = repeated_passages(docs.select("_doc", "text")).groupBy(F.col("doc").alias("_doc")).agg(
+    runs = repeated_passages(docs).groupBy(F.col("doc").alias("_doc")).agg(
         F.collect_set(F.struct("first", "more")).alias("runs"))
 
     def cut(batches):

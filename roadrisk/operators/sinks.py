@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,19 +16,39 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
+def _publish(spark: SparkSession, name: str, path: str) -> None:
+    """Point table ``name`` at a finished folder; the folder it pointed at before stays readable."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing whatever it held, and return a scan of it.
+    """Write ``df`` as the new version of table ``name`` and return a scan of that version.
 
-    The data is written as Parquet to the table's folder and registered under
-    the name, so later jobs read it by name, also from other sessions that
-    register the same folder.
+    Every version has a folder of its own, and the name moves to it only once it
+    is complete. So a failed write leaves the old version in place, and
+    DataFrames that read an older version keep their rows.
     """
-    spark = df.sparkSession
-    loc = location or table_location(spark, name)
-    df.write.mode("overwrite").parquet(loc)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=loc, source="parquet")
-    return spark.table(name)
+    path = f"{location or table_location(df.sparkSession, name)}/version-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    _publish(df.sparkSession, name, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The version of table ``name`` made from ``source``, built only if no session has finished it yet.
+
+    ``source`` describes inputs and settings (see ``tables.signature``); the
+    version's folder is named after it, so any process finds it again.
+    """
+    path = f"{table_location(spark, name)}/from-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+    except AnalysisException:
+        # Without its end marker a folder is a broken attempt that nobody reads.
+        build().write.mode("overwrite").parquet(path)
+    _publish(spark, name, path)
+    return spark.read.parquet(path)
 
 
 def write_text_per_key(df: DataFrame, key: str, line: str, path: str) -> None:

@@ -9,13 +9,15 @@ dimension joins in only after aggregation, behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadrisk.functions.buckets import accident_day
+from roadrisk.operators import spatial
 from roadrisk.operators.profiling import counts_by
 from roadrisk.operators.ranking import top_k
 from roadrisk.operators.sizing import broadcast_if_small
-from roadrisk.plans.match import MATCHED_CTES_SQL, saved_matched
+from roadrisk.plans.match import MATCHED_CTES_SQL, RADIUS_KM, saved_matched
 from roadrisk.sources import tables
 
 
@@ -102,6 +104,35 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, {value}) AS INTEGER) AS rank, {v
 FROM c ORDER BY n DESC, {value} LIMIT 5"""
 
 
+def rising_streets(matched: DataFrame) -> DataFrame:
+    """Rolling 12-month counts per street of (street_id, month), against the 12 months before.
+
+    Every month's count is added to the 24 months whose windows hold it, so no
+    window runs over a street's rows. Months with less than 24 months of history
+    are left out, and so are streets without a row in the latest 12 months.
+    """
+    monthly = matched.dropna(subset=["month"]).groupBy("street_id", "month").agg(F.count("*").alias("_n"))
+    span = monthly.agg(F.add_months(F.min("month"), 23).alias("_first"), F.max("month").alias("_last"))
+    counted = monthly.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
+        "street_id", F.expr("add_months(month, _age)").alias("month"),
+        F.when(F.col("_age") < 12, F.col("_n")).otherwise(0).alias("_new"),
+        F.when(F.col("_age") >= 12, F.col("_n")).otherwise(0).alias("_old"))
+    # One row of two dates.
+    counted = counted.join(F.broadcast(span), F.col("month").between(F.col("_first"), F.col("_last")))
+    sums = (counted.groupBy("street_id", "month").agg(F.sum("_new").alias("n_12m"), F.sum("_old").alias("n_prior_12m"))
+            .where("n_12m > 0").withColumn("change", F.col("n_12m") - F.col("n_prior_12m")))
+    rank = F.rank().over(Window.partitionBy("month").orderBy(F.desc("change")))
+    return sums.withColumn("rising_rank", rank.cast("long"))
+
+
+def accidents_per_street_segment_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streets ranked by how much their matched accidents of 12 months rose over the 12 months before."""
+    dated = tables.collisions(spark, data_dir).select("accidentdate", "latitude", "longitude")
+    m = spatial.nearest_street(dated, tables.segments(spark, data_dir), RADIUS_KM, keep_unmatched=False)
+    return rising_streets(m.select(F.col("nearest.street_id").alias("street_id"),
+                                   F.trunc(accident_day(F.col("accidentdate")), "month").alias("month")))
+
+
 ENTRY_TOP_FACTORS_SQL = _top_sql("v1factor")
 TOP_FACTORS_EXCLUDING_UNKNOWN_SQL = _top_sql("v1factor", "AND v1factor <> 'unknown'")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadrisk.functions.buckets import season, time_of_day
 from roadrisk.functions.geo import haversine_km, parse_decimal, valid_point
 from roadrisk.operators import spatial
-from roadrisk.operators.sinks import replace_table
+from roadrisk.operators.sinks import derived_table, replace_table
 from roadrisk.operators.sizing import broadcast_if_small
 from roadrisk.schemas import MATCH_CARRIED
 from roadrisk.sources import tables
@@ -55,33 +55,20 @@ def matched_accidents_scan_order(collisions: DataFrame, segments: DataFrame,
                     F.col("scan.wordrating").alias("wordrating"))
 
 
-# Saved analysis tables of this session, by table name: the data folder each one holds.
-_saved_from: dict[str, str] = {}
-
-
-def save_matched(spark: SparkSession, data_dir: str, radius_km: float = RADIUS_KM,
-                 name: str = MATCHED_TABLE) -> DataFrame:
-    """Match, write the result as table ``name`` (replacing its contents) and return a scan of it."""
-    df = matched_accidents(tables.collisions(spark, data_dir), tables.segments(spark, data_dir), radius_km)
-    saved = replace_table(df, name)
-    _saved_from[name] = f"{data_dir}|{radius_km}"
-    return saved
-
-
 def saved_matched(spark: SparkSession, data_dir: str, radius_km: float = RADIUS_KM,
                   name: str = MATCHED_TABLE) -> DataFrame:
-    """The saved analysis table for ``data_dir``; the match runs only if this session has not saved it yet."""
-    if _saved_from.get(name) == f"{data_dir}|{radius_km}" and spark.catalog.tableExists(name):
-        return spark.table(name)
-    return save_matched(spark, data_dir, radius_km, name)
+    """The saved analysis table for ``data_dir``; matches only if no session has done so for the same files."""
+    source = f"{radius_km}\n{tables.signature(spark, data_dir, 'collisions', 'segments')}"
+    return derived_table(spark, name, source, lambda: matched_accidents(
+        tables.collisions(spark, data_dir), tables.segments(spark, data_dir), radius_km))
 
 
 # ---------------------------------------------------------------- named jobs
 
 
 def accident_street_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and save the analysis table; rerunning replaces it."""
-    return save_matched(spark, data_dir)
+    """Build and save the analysis table; a rerun over unchanged files returns the saved one."""
+    return saved_matched(spark, data_dir)
 
 
 def accident_street_match_scan_order(spark: SparkSession, data_dir: str) -> DataFrame:

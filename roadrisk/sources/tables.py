@@ -14,6 +14,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when files of the named tables are added, removed or rewritten; lists, reads nothing."""
+    files = [r for name in names for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(table_path(data_dir, name)).select("path", "length", "modificationTime").collect()]
+    return "\n".join(sorted(f"{r['path']} {r['length']} {r['modificationTime']}" for r in files))
+
+
 def collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collision feed: record id, arrival time and the 20 accident columns."""
     return read_table(spark, data_dir, "collisions")

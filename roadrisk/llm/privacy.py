@@ -168,9 +168,10 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, in
 
 def fit_documents(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagger:
     """Train on at most ``max_rows`` documents that hold a digit or @, labelled by the exact patterns."""
-    rows = (docs.where((F.length("text") <= MAX_TRAINING_CHARS) & F.col("text").rlike("[0-9@]"))
-            .select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows).collect())
-    texts = [r["text"] for r in rows]
+    usable = docs.where((F.length("text") <= MAX_TRAINING_CHARS) & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    # Chosen by id, so that only the chosen texts leave their tasks.
+    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    texts = sorted(r["text"] for r in usable.join(F.broadcast(chosen), "doc_id").select("text").collect())
     return train_tagger(texts, [pattern_spans(t) for t in texts])
 
 

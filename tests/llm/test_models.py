@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -141,3 +142,14 @@ def test_tagger_learns_and_redacts():
         tags = tagger.decode(privacy._window_symbols(privacy.symbols(t), starts))
         hits += privacy.pattern_spans(t)[0] in privacy._whole_runs(t, privacy._merge(starts, tags, len(t)))
     assert hits >= 30
+
+
+def test_personal_data_job_reports_every_document(spark, small):
+    rows = privacy.document_personal_data(spark, small).collect()
+    texts = dict(map(tuple, spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect()))
+    assert len(rows) == len(texts)
+    for r in rows:
+        found = privacy.pattern_spans(texts[r["doc_id"]] or "")
+        listed = ",".join(f"{privacy.KINDS[k]}:{a}:{b}" for a, b, k in found)
+        assert [r[f"n_{k}"] for k in privacy.KINDS] == [sum(x == i for *_, x in found) for i in range(4)]
+        assert r["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()

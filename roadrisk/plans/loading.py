@@ -105,19 +105,25 @@ def street_line_profile(lines: DataFrame) -> DataFrame:
     space; length (4) and width (6) give length_min/max and width_min/max
     from values that parse as integers, absent when none does.
     """
-    arr = delimited.fields(F.col("line"))
-    f = lines.select(arr.alias("_f")).select(
-        F.get(F.col("_f"), 7).alias("u"), F.get(F.col("_f"), 9).alias("w"),
-        parse_int32(F.get(F.col("_f"), 4)).alias("len"), parse_int32(F.get(F.col("_f"), 6)).alias("wid"))
-    keyed = f.select(F.explode(F.array_compact(F.array(
-        F.lit("tot_rows"), F.when(F.col("u") != "", F.col("u")), F.when(F.col("w") != "", F.col("w"))))).alias("key"))
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    ext = f.agg(F.min("len").alias("length_min"), F.max("len").alias("length_max"),
-                F.min("wid").alias("width_min"), F.max("wid").alias("width_max"))
-    ext_long = ext.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("key"), F.col(k).cast("long").alias("n"))
-        for k in ("length_min", "length_max", "width_min", "width_max")])).alias("e")).select("e.key", "e.n")
-    return counts.unionByName(ext_long.where(F.col("n").isNotNull()))
+    f = lines.select(delimited.fields(F.col("line")).alias("_f"))
+
+    def at(i):
+        return F.get(F.col("_f"), i)
+
+    def entry(key, value=None):
+        # Entries with a value are measured, the others counted.
+        return F.struct(F.lit(value is not None).alias("measured"), key.alias("key"),
+                        (F.lit(None).cast("int") if value is None else value).alias("v"))
+
+    entries = F.explode(F.array(entry(F.lit("tot_rows")), entry(at(7)), entry(at(9)),
+                                entry(F.lit("length"), parse_int32(at(4))), entry(F.lit("width"), parse_int32(at(6)))))
+    found = (f.select(entries.alias("e")).where(F.col("e.key") != "").groupBy("e.measured", "e.key")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("e.v").cast("long").alias("low"), F.max("e.v").cast("long").alias("high")))
+    lines_out = F.when(F.col("measured"), F.array(
+        F.struct(F.concat("key", F.lit("_min")).alias("key"), F.col("low").alias("n")),
+        F.struct(F.concat("key", F.lit("_max")).alias("key"), F.col("high").alias("n")),
+    )).otherwise(F.array(F.struct("key", "n")))
+    return found.select(F.explode(lines_out).alias("o")).select("o.key", "o.n").where(F.col("n").isNotNull())
 
 
 def _report(df: DataFrame, name: str) -> DataFrame:

@@ -51,15 +51,23 @@ def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[
     return spark.read.parquet(path)
 
 
-def write_text_per_key(df: DataFrame, key: str, line: str, path: str) -> None:
-    """Write one text output per value of ``key`` (``path/key=value/part-*``), holding its lines.
+def write_text_per_key(df: DataFrame, key: str, line: str, path: str) -> str:
+    """Write one text output per value of ``key`` (``key=value/part-*``), holding its lines.
 
-    A key value without rows gets no output.
+    A key value without rows gets no output. Every call writes a new version
+    folder under ``path`` and returns it.
     """
-    df.select(F.col(key), F.col(line).alias("value")).write.mode("overwrite").partitionBy(key).text(path)
+    out = f"{path}/version-{uuid.uuid4().hex[:12]}"
+    df.select(F.col(key), F.col(line).alias("value")).write.partitionBy(key).text(out)
+    return out
 
 
-def write_key_count_report(df: DataFrame, path: str, key: str = "key", n: str = "n") -> None:
-    """Write ``key<TAB>n`` lines sorted by key in byte order, as one ordered text output."""
+def write_key_count_report(df: DataFrame, path: str, key: str = "key", n: str = "n") -> str:
+    """Write ``key<TAB>n`` lines sorted by key in byte order, as one ordered text output.
+
+    Every call writes a new version folder under ``path`` and returns it.
+    """
+    out = f"{path}/version-{uuid.uuid4().hex[:12]}"
     lines = df.orderBy(F.col(key)).select(F.concat_ws("\t", F.col(key), F.col(n).cast("string")).alias("value"))
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(out)
+    return out

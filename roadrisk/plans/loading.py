@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadrisk.functions.text import parse_int32
 from roadrisk.operators.sinks import replace_table, table_location, write_key_count_report
-from roadrisk.schemas import COLLISION_NAMES
+from roadrisk.schemas import ACCIDENT_COLUMNS, COLLISION_NAMES, STREET_COLUMNS
 from roadrisk.sources import delimited, tables
+from roadrisk.sources.files import read_lines
 
 ACCIDENT_TABLE = "accident"
 STREET_TABLE = "street"
@@ -51,6 +53,32 @@ def street_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validate_and_load(status, STREET_TABLE, delimited.parse_street_lines)
 
 
+def delivery_accounts(lines: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
+    """Per source_file: its lines, those loaded, those with too few or too many fields, and unreadable numbers."""
+    body = delimited.drop_trailing_cr(F.col("line"))
+    fields = F.size("_f")
+    unreadable = sum((F.when((F.get("_f", F.lit(i)) != "") & F.col(name).isNull(), 1).otherwise(0)
+                      for i, (name, kind) in enumerate(columns) if not isinstance(kind, T.StringType)), F.lit(0))
+    typed = lines.withColumn("_f", delimited.fields(F.col("line"))).select(
+        "source_file", "_f", (body != "").alias("_loaded"), *delimited.typed_fields("_f", columns))
+    return typed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("_loaded").alias("loaded"),
+        F.count_if(F.col("_loaded") & (fields < len(columns))).alias("short_lines"),
+        F.count_if(F.col("_loaded") & (fields > len(columns))).alias("long_lines"),
+        F.sum(unreadable).cast("long").alias("unreadable"))
+
+
+def load_delivery_files(spark: SparkSession, accident_path: str, street_path: str) -> DataFrame:
+    """Load the text files of both deliveries into tables ``accident`` and ``street``; account for every line."""
+    accounts = []
+    for dataset, path, columns in ((ACCIDENT_TABLE, accident_path, ACCIDENT_COLUMNS), (STREET_TABLE, street_path, STREET_COLUMNS)):
+        lines = read_lines(spark, path)
+        replace_table(delimited.parse_lines(lines, columns), dataset)
+        accounts.append(delivery_accounts(lines, columns).select(F.lit(dataset).alias("dataset"), "*"))
+    return accounts[0].unionByName(accounts[1])
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line of both deliveries, blank and malformed ones included."""
     a = tables.collision_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("tot_rows"))
@@ -243,13 +271,8 @@ def _load_sql(table: str, columns, coords_text: bool) -> str:
             f"WHERE regexp_replace(line, '\\r$', '') <> '')")
 
 
-def _sql_tables():
-    from roadrisk.schemas import ACCIDENT_COLUMNS, STREET_COLUMNS
-    return ACCIDENT_COLUMNS, STREET_COLUMNS
-
-
-ACCIDENT_TABLE_LOAD_SQL = _load_sql("collision_lines", _sql_tables()[0], False)
-STREET_TABLE_LOAD_SQL = _load_sql("segment_lines", _sql_tables()[1], True)
+ACCIDENT_TABLE_LOAD_SQL = _load_sql("collision_lines", ACCIDENT_COLUMNS, False)
+STREET_TABLE_LOAD_SQL = _load_sql("segment_lines", STREET_COLUMNS, True)
 
 
 def _status_sql(table: str, width: int, header: str, ints: list[int], decs: list[int],

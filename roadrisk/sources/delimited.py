@@ -38,6 +38,11 @@ def _typed(raw: Column, dtype: T.DataType, decimal_cols: bool) -> Column:
     return raw
 
 
+def typed_fields(arr: str, columns: list[tuple[str, T.DataType]]) -> list[Column]:
+    """The fields of array column ``arr`` as the typed columns of a layout."""
+    return [_typed(field_at(F.col(arr), i), t, True).cast(t).alias(n) for i, (n, t) in enumerate(columns)]
+
+
 def parse_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]], keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows from raw lines with the fixed layout ``columns``.
 
@@ -49,8 +54,7 @@ def parse_lines(lines: DataFrame, columns: list[tuple[str, T.DataType]], keep: t
     """
     body = drop_trailing_cr(F.col("line"))
     arr = F.split(body, ",", -1)
-    cols = [_typed(field_at(F.col("_f"), i), t, True).cast(t).alias(n) for i, (n, t) in enumerate(columns)]
-    return (lines.where(body != "").select(*keep, arr.alias("_f")).select(*keep, *cols))
+    return lines.where(body != "").select(*keep, arr.alias("_f")).select(*keep, *typed_fields("_f", columns))
 
 
 def parse_accident_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

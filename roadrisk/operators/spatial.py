@@ -24,7 +24,7 @@ accident-street pair, so the match is an equi-join on grid cells:
 
 ``scan_order_streets`` also needs the nearest start and the nearest end even
 when one of them lies outside the radius; those rare locations are resolved
-by repeating the grid search at doubling radii over the distinct unresolved
+by repeating the grid search at growing radii over the distinct unresolved
 locations only.
 """
 
@@ -33,7 +33,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +46,10 @@ DEFAULT_RADIUS_KM = 0.3
 START, END = 0, 1
 # Relative slack added to cell sizes so rounding can never drop a true neighbour.
 _SLACK = 1e-7
-# Rough bytes per endpoint entry in the cell table (coordinates, ids, rating text).
-_ENTRY_BYTES = 72
+# Rough bytes per endpoint entry in the cell table (coordinates, id, kind, rating text).
+_ENTRY_BYTES = 64
+# Rough bytes per latitude band.
+_BAND_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -86,20 +87,13 @@ class Grid:
         """Geometry of every latitude band (plus one beyond each pole): band, gap, n.
 
         Its size depends only on the radius (about 67,000 bands at 300 m), never
-        on the data, so it is always safe to broadcast.
+        on the data. It is broadcast unless a tiny radius makes it large.
         """
         last = int(math.floor(180.0 / self.band_deg)) + 1
         t = spark.range(-1, last + 1).select(F.col("id").alias("band"))
         t = t.withColumn("gap", self.lon_gap(F.col("band")))
-        return F.broadcast(t.withColumn("n", F.greatest(F.floor(F.lit(360.0) / F.col("gap")), F.lit(1))))
-
-    def n_cols(self, band: Column) -> Column:
-        return F.greatest(F.floor(F.lit(360.0) / self.lon_gap(band)), F.lit(1))
-
-    def col(self, lon: Column, band: Column) -> Column:
-        n = self.n_cols(band)
-        width = F.lit(360.0) / n
-        return F.pmod(F.floor((lon + 180.0) / width), n)
+        t = t.withColumn("n", F.greatest(F.floor(F.lit(360.0) / F.col("gap")), F.lit(1)))
+        return F.broadcast(t) if last * _BAND_BYTES <= DEFAULT_BROADCAST_LIMIT else t
 
     def cover_cols(self, lon: Column, gap: Column, n: Column) -> Column:
         """Every cell of a band (with longitude gap ``gap`` and ``n`` cells) holding a longitude
@@ -143,26 +137,28 @@ def endpoint_cells(endpoints: DataFrame, grid: Grid) -> DataFrame:
     return cols.withColumn("col", F.explode("_cols")).drop("gap", "n", "_cols")
 
 
-def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("wordrating",)) -> DataFrame:
-    """One row per occupied cell with the array of endpoints filed under it."""
-    cells = endpoint_cells(endpoints, grid)
-    entry = F.struct(F.col("elat"), F.col("elon"),
-                     (F.col("elat") * DEG_TO_RAD).alias("rlat"), (F.col("elon") * DEG_TO_RAD).alias("rlon"),
-                     F.cos(F.col("elat") * DEG_TO_RAD).alias("clat"),
-                     F.col("street_id"), F.col("kind"), *[F.col(c) for c in carry])
-    return cells.groupBy("band", "col").agg(F.collect_list(entry).alias("eps"))
+def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("wordrating",),
+               by_kind: bool = False) -> DataFrame:
+    """One row per occupied cell with the array of endpoints filed under it.
+
+    Endpoints at the same place count once, for the lowest street_id: it wins
+    every tie. With ``by_kind`` starts and ends are kept apart.
+    """
+    place = ["elat", "elon", *(["kind"] if by_kind else [])]
+    owner = F.min(F.struct("street_id", *carry)).alias("s")
+    places = endpoints.groupBy(*place).agg(owner).select(*place, "s.*")
+    entry = F.struct(*place, "street_id", *carry)
+    return endpoint_cells(places, grid).groupBy("band", "col").agg(F.collect_list(entry).alias("eps"))
 
 
 def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
-    """Add the row's band and cell, its radians and cosine, and its band's longitude gap."""
+    """Add the row's band and cell, the cosine of its latitude, and its band's longitude gap."""
     ok = valid_point(F.col(lat), F.col(lon))
     bands = grid.band_table(points.sparkSession).select(
         F.col("band").alias("_band"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
     located = points.withColumn("_band", F.when(ok, grid.band(F.col(lat)))).join(bands, "_band", "left")
     return (located
             .withColumn("_col", F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
-            .withColumn("_rlat", F.col(lat) * DEG_TO_RAD)
-            .withColumn("_rlon", F.col(lon) * DEG_TO_RAD)
             .withColumn("_clat", F.cos(F.col(lat) * DEG_TO_RAD))
             .drop("_n"))
 
@@ -213,8 +209,8 @@ def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...
         return box if kind is None else (e["kind"] == kind) & box
 
     def term(e):
-        return (F.pow(F.sin((e["rlat"] - F.col("_rlat")) / 2.0), 2)
-                + F.col("_clat") * e["clat"] * F.pow(F.sin((e["rlon"] - F.col("_rlon")) / 2.0), 2))
+        north, east = (F.sin((e[a] - F.col(b)) * (DEG_TO_RAD / 2.0)) for a, b in (("elat", lat), ("elon", lon)))
+        return north * north + F.col("_clat") * F.cos(e["elat"] * DEG_TO_RAD) * east * east
 
     ranked = F.transform(F.filter("eps", keep), lambda e: F.struct(
         term(e).alias("a"), e["street_id"].alias("street_id"), e.alias("e")))
@@ -243,7 +239,7 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_prepared(located, cells, "left" if keep_unmatched else "inner")
     best = _nearest_in_cell(lat, lon, radius_km, carry)
-    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
+    helpers = ["eps", "_clat", "_dlon"]
     if keep_unmatched:
         return joined.withColumn(out, best).drop(*helpers)
     # Rows without a match yield nothing from the generator; unlike a filter on
@@ -263,31 +259,32 @@ def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAUL
 
 
 def _nearest_beyond(locations: DataFrame, endpoints: DataFrame, radius_km: float, carry: tuple[str, ...],
-                    growth: float = 8.0, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame | None:
     """For distinct (lat, lon, kind) lacking an endpoint of that kind within the radius,
     the nearest such endpoint anywhere, found at growing radii.
 
     Each round joins only the still unresolved locations with the endpoints
     copied into cells of the current radius, keyed by (kind, cell), and
     accepts a minimum only when it lies within that radius, which makes it
-    the true nearest. Rounds stop when every location is resolved or the
-    radius spans the globe, so a point at 0/0 far from the city needs about
-    six rounds. The unresolved set only shrinks; its size is tracked without
-    extra jobs and decides whether it is broadcast.
+    the true nearest. The first radius is twice the match radius, which
+    resolves nearly all; then it grows ever faster, so a point at 0/0 far from
+    the city needs about six rounds. Rounds stop when every location is
+    resolved or the radius spans the globe.
     """
     pending = locations.persist()
     left = pending.count()
     if left == 0:
         return None
     found = []
-    rho = radius_km
+    rho, growth = radius_km, 1
     while left > 0:
+        growth *= 2
         rho *= growth
         grid = Grid(rho)
         cells = endpoint_cells(endpoints, grid).select(
             F.col("kind").alias("_ckind"), F.col("band").alias("_cband"), F.col("col").alias("_ccol"),
             "elat", "elon", "street_id", *carry)
-        located = _locate(pending, "lat", "lon", grid).drop("_rlat", "_rlon", "_clat", "_dlon")
+        located = _locate(pending, "lat", "lon", grid).drop("_clat", "_dlon")
         if left * 64 <= broadcast_limit:
             located = F.broadcast(located)
         pairs = located.join(cells, (F.col("kind") == F.col("_ckind")) & (F.col("_band") == F.col("_cband"))
@@ -310,36 +307,6 @@ def _nearest_beyond(locations: DataFrame, endpoints: DataFrame, radius_km: float
     return cut_lineage(out)
 
 
-def _nearest_within_levels(locations: DataFrame, endpoints: DataFrame, radius_km: float, levels: list[int],
-                           carry: tuple[str, ...], broadcast_limit: int) -> DataFrame:
-    """Nearest endpoint of each location's kind, searched within radius_km · 2^level.
-
-    The level comes from a known endpoint of that kind, so the true nearest
-    lies within that radius. Every level present gets its own grid; all of
-    them are resolved in one join keyed by (level, kind, cell).
-    """
-    cells, located = None, None
-    for lv in levels:
-        grid = Grid(radius_km * (2 ** lv))
-        c = endpoint_cells(endpoints, grid).select(
-            F.lit(lv).alias("_clevel"), F.col("kind").alias("_ckind"), F.col("band").alias("_cband"),
-            F.col("col").alias("_ccol"), "elat", "elon", "street_id", *carry)
-        loc = _locate(locations.where(F.col("level") == lv), "lat", "lon", grid).select(
-            "lat", "lon", "kind", "level", "_band", "_col")
-        cells = c if cells is None else cells.unionByName(c)
-        located = loc if located is None else located.unionByName(loc)
-    n = locations.count()
-    if n * 64 <= broadcast_limit:
-        located = F.broadcast(located)
-    pairs = located.join(cells, (F.col("level") == F.col("_clevel")) & (F.col("kind") == F.col("_ckind"))
-                         & (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")))
-    km = haversine_km(F.col("lat"), F.col("lon"), F.col("elat"), F.col("elon"))
-    best = (pairs.withColumn("km", km).where(F.col("km") <= radius_km * F.pow(F.lit(2.0), F.col("level")))
-            .groupBy("lat", "lon", "kind")
-            .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
-    return cut_lineage(best)
-
-
 def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                        lat: str = "latitude", lon: str = "longitude",
                        carry: tuple[str, ...] = ("wordrating",),
@@ -356,46 +323,24 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     """
     grid = Grid(radius_km)
     ends = street_endpoints(streets, carry=carry)
-    cells = cell_table(ends, grid, carry)
+    cells = cell_table(ends, grid, carry, by_kind=True)
     located = _locate(spread(points), lat, lon, grid)
     joined = _join_cells(located, cells, "inner", broadcast_limit)
-    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
+    helpers = ["eps", "_clat", "_dlon"]
     keep = [c for c in joined.columns if c not in helpers]
     pair = F.struct(_nearest_in_cell(lat, lon, radius_km, carry, START).alias("s"),
                     _nearest_in_cell(lat, lon, radius_km, carry, END).alias("e"))
-    near = (joined.withColumn("_pair", pair)
-            .select(*keep, F.explode(F.filter(F.array(F.col("_pair")), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
-                    .alias("_p"))
-            .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-
-    # Matched rows missing one kind within the radius: resolve per distinct location and kind.
-    # The street found within the radius bounds the search when it has a valid endpoint of
-    # the missing kind; one job then resolves every bounded location at once.
+    near = cut_lineage(
+        joined.withColumn("_pair", pair)
+        .select(*keep, F.explode(F.filter(F.array(F.col("_pair")), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
+                .alias("_p"))
+        .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e")))
+
+    # Matched rows missing one kind within the radius: resolve each distinct location and kind.
     missing = near.where(F.col("_s").isNull() | F.col("_e").isNull()).select(
         F.col(lat).alias("lat"), F.col(lon).alias("lon"),
-        F.when(F.col("_s").isNull(), F.lit(START)).otherwise(F.lit(END)).alias("kind"),
-        F.coalesce(F.col("_s.street_id"), F.col("_e.street_id")).alias("_via")).distinct()
-    own = ends.select(F.col("street_id").alias("_via"), F.col("kind").alias("kind"),
-                      F.col("elat").alias("_blat"), F.col("elon").alias("_blon"))
-    own, _ = broadcast_if_small(own, 40, broadcast_limit)
-    bound = haversine_km(F.col("lat"), F.col("lon"), F.col("_blat"), F.col("_blon"))
-    level = F.greatest(F.ceil(F.log2(bound / radius_km)), F.lit(1)).cast("int")
-    missing = cut_lineage(missing.join(own, ["_via", "kind"], "left")
-                          .select("lat", "lon", "kind", F.when(F.col("_blat").isNotNull(), level).alias("level"))
-                          .groupBy("lat", "lon", "kind").agg(F.min("level").alias("level")))
-    parts = []
-    levels = [r[0] for r in missing.where(F.col("level").isNotNull()).select("level").distinct().collect()]
-    if levels:
-        parts.append(_nearest_within_levels(missing.where(F.col("level").isNotNull()), ends, radius_km, levels,
-                                            carry, broadcast_limit))
-    unbounded = missing.where(F.col("level").isNull()).select("lat", "lon", "kind")
-    far_open = _nearest_beyond(unbounded, ends, radius_km, carry, broadcast_limit=broadcast_limit)
-    if far_open is not None:
-        parts.append(far_open)
-    far = None
-    for part in parts:
-        far = part if far is None else far.unionByName(part)
+        F.when(F.col("_s").isNull(), F.lit(START)).otherwise(F.lit(END)).alias("kind")).distinct()
+    far = _nearest_beyond(missing, ends, radius_km, carry, broadcast_limit)
 
     res = near
     if far is not None:

@@ -132,11 +132,12 @@ def fit_risk_model(history: DataFrame, before: int = SCORED_YEAR) -> PipelineMod
     """Learn the chance of harm from accidents of earlier years with known outcome.
 
     The features are hashed texts, so values never seen in training are valid input.
+    They are not standardised, so rare values weigh little.
     """
     train = history.where(F.col("accidentyear") < before).withColumn("label", harmed()).dropna(subset=["label"])
     return Pipeline(stages=[
         FeatureHasher(inputCols=CATEGORICAL_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(regParam=0.01, maxIter=50)]).fit(_texts(train))
+        LogisticRegression(regParam=0.003, maxIter=50, standardization=False)]).fit(_texts(train))
 
 
 def _texts(rows: DataFrame) -> DataFrame:

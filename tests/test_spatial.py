@@ -58,19 +58,45 @@ def test_scan_order_picks_later_street_even_outside_radius(spark):
     assert round(r["nearest_end"]["km"], 6) == 0.555975
 
 
+def test_shuffled_cells_give_the_same_streets(spark):
+    rng = random.Random(2)
+    a = spark.createDataFrame([(i, 44 + rng.random() / 50, -79 + rng.random() / 50) for i in range(200)], ACC)
+    s = _streets(spark, [(i, *[str(c + rng.random() / 50) for c in (44, -79, 44, -79)], "good") for i in range(100)])
+    small, large = (spatial.nearest_street(a, s, broadcast_limit=limit).select("id", "nearest.street_id")
+                    for limit in (1 << 26, 0))
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert small.where("street_id IS NOT NULL").count() > 50
+
+
+def test_scan_order_with_placeholder_ends_equals_exhaustive_search(spark):
+    # Made-up streets, every third of which has the placeholder 0/0 as its end.
+    rng = random.Random(4)
+    acc = [(i, 44 + rng.random() / 20, -79 + rng.random() / 20) for i in range(60)]
+    streets = [(i, 44 + rng.random() / 20, -79 + rng.random() / 20,
+                *((0.0, 0.0) if i % 3 == 0 else (44 + rng.random() / 20, -79 + rng.random() / 20))) for i in range(60)]
+    got = {r["id"]: r["scan"]["street_id"] for r in spatial.scan_order_streets(
+        spark.createDataFrame(acc, ACC), _streets(spark, [(s[0], *map(repr, s[1:]), "good") for s in streets])).collect()}
+    want = {}
+    for i, la, lo in acc:
+        nearest = [min((_km(la, lo, s[at], s[at + 1]), s[0]) for s in streets) for at in (1, 3)]
+        if min(nearest)[0] <= 0.3:
+            want[i] = max(sid for _, sid in nearest)
+    assert len(want) > 10 and got == want
+
+
+def _km(a1, o1, a2, o2):
+    chord = math.dist(*[(math.cos(a) * math.cos(o), math.cos(a) * math.sin(o), math.sin(a))
+                        for a, o in ((math.radians(a1), math.radians(o1)), (math.radians(a2), math.radians(o2)))])
+    return 2 * 6371.0 * math.asin(chord / 2)
+
+
 def _brute(acc, streets, radius):
-    def km(a1, o1, a2, o2):
-        d = math.pi / 180
-        s1 = math.sin((a2 - a1) * d / 2)
-        s2 = math.sin((o2 - o1) * d / 2)
-        a = min(s1 * s1 + math.cos(a1 * d) * math.cos(a2 * d) * s2 * s2, 1.0)
-        return 2 * 6371.0 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
     out = []
     for i, la, lo in acc:
         best = None
         for sid, sx, sy, ex, ey, _ in streets:
             for x, y in ((float(sx), float(sy)), (float(ex), float(ey))):
-                k = km(la, lo, x, y)
+                k = _km(la, lo, x, y)
                 if k <= radius and (best is None or (k, sid) < best):
                     best = (k, sid)
         out.append((i, None if best is None else best[1]))

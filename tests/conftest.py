@@ -11,7 +11,7 @@ import pytest
 
 from roadrisk.session import build_session
 
-TABLES = ["collisions", "segments", "collision_lines", "segment_lines", "cluster_files"]
+TABLES = ["collisions", "segments", "collision_lines", "segment_lines", "cluster_files", "matched_history"]
 
 
 @pytest.fixture(scope="session")

@@ -185,19 +185,31 @@ def fingerprint_links(classes: DataFrame, distance: int = 4, group_rows: int = G
             .groupBy("_large", "_cell").applyInArrow(lambda t: _join_group(t, distance), "a long, b long"))
 
 
+def _grouped_fingerprints(prints: DataFrame, first: Column, distance: int) -> DataFrame:
+    """(fingerprint, group, first): every distinct fingerprint, its group and the least ``first`` of its rows.
+
+    Fingerprints stand for themselves while they are linked, so missing and
+    repeated ids neither break nor join groups.
+    """
+    classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    parts = connected_components(fingerprint_links(classes.withColumn("node", F.col("fingerprint")), distance))
+    return cut_lineage(classes.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"), "first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
     ``component_id`` is the smallest doc_id reachable over links, the document's
-    own included. Texts without words share fingerprint 0 and are linked like
-    any others. Rows that repeat an id each get a row; an empty table gives an
-    empty result.
+    own included; it is null if none of them has an id. Texts without words
+    share fingerprint 0 and are linked like any others. Rows that repeat an id
+    each get a row; an empty table gives an empty result.
     """
     prints = cut_lineage(fingerprints(docs, shingle))
-    classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    parts = connected_components(fingerprint_links(classes, distance))
-    found = classes.join(parts, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
+    groups = _grouped_fingerprints(prints, F.col("doc_id"), distance)
+    # Saved, so that the join reads plain rows and a large group can be split among tasks.
+    lowest = cut_lineage(groups.groupBy("group").agg(F.min("first").alias("component_id")))
+    found = groups.join(lowest, "group").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

@@ -62,6 +62,14 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    rows = [(None, "a line that nobody else wrote"), (None, "Same words in this text"), (5, "same words in this text"),
+            (7, "first text under seven"), (7, "wholly other content stands here"), (3, "First text under seven")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(df).collect())
+    assert got == Counter([(None, None), (None, 5), (5, 5), (7, 3), (7, 7), (3, 3)])
+
+
 @pytest.mark.parametrize("group_rows", [10_000, 3])
 def test_repeated_passages_are_removed_to_the_byte(spark, monkeypatch, group_rows):
     monkeypatch.setattr(passages, "GROUP_ROWS", group_rows)

@@ -69,21 +69,24 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, read the examples back and digest what they hold, one row per conversation.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn,
-    ``loss_sha256`` all trained text in order, both unescaped.
+    ``loss_sha256`` all trained text in order, both unescaped. ``examples_sha256``
+    covers the SHA-256 digests (hex) of prompt and reply of every example in order.
     """
     examples = reply_examples(conversations)
     whole = F.concat("prompt", F.coalesce(F.concat("reply", F.lit(END + "\n")), F.lit("")))
     read = (examples.select("conv_id", "example", unescape(F.col("reply")).alias("_reply"),
+                            F.sha2(F.concat("prompt", "reply"), 256).alias("_digest"),
                             F.when(F.col("last"), whole).alias("_whole"))
             .groupBy("conv_id")
             .agg(F.max("_whole").alias("_whole"),
-                 F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("example", "_reply"))),
-                                          lambda e: e["_reply"]), "").alias("_loss")))
+                 F.sort_array(F.collect_list(F.struct("example", "_reply", "_digest"))).alias("_examples"))
+            .select("conv_id", "_whole", F.array_join("_examples._reply", "").alias("_loss"),
+                    F.array_join("_examples._digest", "").alias("_digests")))
     turns = F.filter(F.split("_whole", r"<\|im_start\|>"), lambda t: t != "")
-    back = read.select("conv_id", "_whole", "_loss", F.transform(turns, lambda t: F.concat(
+    back = read.select("conv_id", "_whole", "_loss", "_digests", F.transform(turns, lambda t: F.concat(
         unescape(F.substring_index(t, END, 1), ROLE_ESCAPES), F.lit("\n"))).alias("_back"))
     return back.select(
         "conv_id", F.size("_back").cast("long").alias("n_turns"),
         F.sha2(F.array_join("_back", ""), 256).alias("turns_sha256"),
         F.length("_loss").cast("long").alias("loss_chars"), F.sha2("_loss", 256).alias("loss_sha256"),
-        F.length("_whole").cast("long").alias("formatted_chars"))
+        F.length("_whole").cast("long").alias("formatted_chars"), F.sha2("_digests", 256).alias("examples_sha256"))

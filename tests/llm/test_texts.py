@@ -79,7 +79,12 @@ def test_chat_reads_back_every_turn(spark):
 def test_chat_example_holds_all_earlier_turns(spark):
     df = spark.createDataFrame([(1, i, "assistant" if i % 2 else "user", f"t{i}") for i in range(4)],
                                "conv_id long, turn long, role string, text string")
-    last = chat.reply_examples(df).orderBy("example").collect()[-1]
+    first, last = chat.reply_examples(df).orderBy("example").collect()
+    user, reply = "<|im_start|>user\n", "<|im_start|>assistant\n"
+    assert (first["prompt"], first["reply"], first["last"]) == (f"{user}t0<|im_end|>\n{reply}", "t1", False)
+    examples = [f"{user}t0<|im_end|>\n{reply}t1", f"{user}t0<|im_end|>\n{reply}t1<|im_end|>\n{user}t2<|im_end|>\n{reply}t3"]
+    digests = "".join(hashlib.sha256(e.encode()).hexdigest() for e in examples)
+    assert chat.conversation_digests(df).first()["examples_sha256"] == hashlib.sha256(digests.encode()).hexdigest()
     assert (last["example"], last["reply"], last["last"]) == (2, "t3", True)
     assert all(f"t{i}" in last["prompt"] for i in range(3))
 

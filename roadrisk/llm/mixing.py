@@ -113,7 +113,7 @@ def materialise(docs: DataFrame, seed: int = 0) -> DataFrame:
         "doc_id", F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
         F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
     rows = docs.withColumn("_size", word_count(F.col("text")))
-    rows = rows.join(plan.withColumnRenamed("doc_id", "_doc_id"), (F.col("doc_id") == F.col("_doc_id"))
+    rows = rows.join(plan.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))
                      & F.col("source").eqNullSafe(F.col("_source")) & (rows["_size"] == plan["_size"]))
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 

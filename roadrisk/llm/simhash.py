@@ -49,15 +49,25 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) of every whole text, the fingerprint as a signed long."""
+def row_key() -> Column:
+    """A digest of a document's id and text, never null, that tells rows apart when ids are missing or repeat."""
+    return F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "),
+                           F.coalesce("text", F.lit(""))), 256)
+
+
+def fingerprints(docs: DataFrame, shingle: int = 4, keyed: bool = False) -> DataFrame:
+    """(doc_id, fingerprint) of every whole text, the fingerprint as a signed long; ``keyed`` adds ``row_key``."""
+    extra = [row_key().alias("row_key")] if keyed else []
+
     def run(batches):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            kept = ["doc_id", "row_key"] if keyed else ["doc_id"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(prints.view(np.int64))],
+                                             [*kept, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(F.col("doc_id").cast("long"), "text", *extra).mapInArrow(
+        run, f"doc_id long, {'row_key string, ' if keyed else ''}fingerprint long")
 
 
 def _blocks(distance: int) -> list[tuple[int, int]]:
@@ -213,6 +223,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def distinct_documents(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One document of each near-duplicate group, columns unchanged: the one with the smallest id.
+
+    Documents without an id come after those with one.
+    """
+    prints = cut_lineage(fingerprints(docs, shingle, keyed=True))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    first = _grouped_fingerprints(prints, order, distance).groupBy("group").agg(F.min("first").alias("first"))
+    rows = docs.withColumn("_row_key", row_key()).join(first.select(F.col("first.row_key").alias("_row_key")), "_row_key")
+    return rows.dropDuplicates(["_row_key"]).select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all ``documents`` into near-duplicate components, fingerprints as 16 hex digits."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))

@@ -68,6 +68,8 @@ def test_near_duplicates_with_missing_and_repeated_ids(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = Counter((r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(df).collect())
     assert got == Counter([(None, None), (None, 5), (5, 5), (7, 3), (7, 7), (3, 3)])
+    kept = simhash.distinct_documents(df.union(df))
+    assert sorted(kept.collect(), key=str) == sorted([rows[0], rows[2], rows[4], rows[5]], key=str)
 
 
 @pytest.mark.parametrize("group_rows", [10_000, 3])

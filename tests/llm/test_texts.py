@@ -102,6 +102,11 @@ def test_mixture_meets_targets(spark):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixture_keeps_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, "a b c", "s"), (1, "d e", "s")], "doc_id long, text string, source string")
+    assert {r["text"] for r in mixing.materialise(docs).collect()} == {"a b c", "d e"}
+
+
 def test_tokens_round_trip(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     codec = bpe.encoding(ranks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable
 
@@ -17,8 +18,16 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def _publish(spark: SparkSession, name: str, path: str) -> None:
-    """Point table ``name`` at a finished folder; the folder it pointed at before stays readable."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Point table ``name`` at a finished folder; the folder it pointed at before stays readable.
+
+    A table with the same columns moves in one step, so its name never disappears.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
 
 
@@ -35,19 +44,37 @@ def replace_table(df: DataFrame, name: str, location: str | None = None) -> Data
     return df.sparkSession.read.parquet(path)
 
 
-def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The version of table ``name`` made from ``source``, built only if no session has finished it yet.
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def _newest_build(spark: SparkSession, folder: str) -> str | None:
+    """The latest finished build in ``folder``; looks at names only, no job runs."""
+    if not _exists(spark, f"{folder}/build-*/_SUCCESS"):
+        return None
+    files = spark.read.format("binaryFile").load(f"{folder}/build-*").inputFiles()
+    # Without its end marker a build is still being written, or broke off.
+    return next(b for b in sorted({f.rsplit("/", 1)[0] for f in files}, reverse=True) if _exists(spark, f"{b}/_SUCCESS"))
+
+
+def derived_table(spark: SparkSession, name: str, source: str, build: Callable[[], DataFrame],
+                  rebuild: bool = False) -> DataFrame:
+    """The version of table ``name`` made from ``source``, built if no session has finished it yet or on ``rebuild``.
 
     ``source`` describes inputs and settings (see ``tables.signature``); the
-    version's folder is named after it, so any process finds it again.
+    version's folder is named after it, so any process finds it again. Every
+    build has a folder of its own, and only a new one moves the table's name.
     """
-    path = f"{table_location(spark, name)}/from-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
-    try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-    except AnalysisException:
-        # Without its end marker a folder is a broken attempt that nobody reads.
-        build().write.mode("overwrite").parquet(path)
-    _publish(spark, name, path)
+    folder = f"{table_location(spark, name)}/from-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+    path = None if rebuild else _newest_build(spark, folder)
+    if path is None:
+        path = f"{folder}/build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        build().write.parquet(path)
+        _publish(spark, name, path)
     return spark.read.parquet(path)
 
 

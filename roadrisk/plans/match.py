@@ -56,19 +56,19 @@ def matched_accidents_scan_order(collisions: DataFrame, segments: DataFrame,
 
 
 def saved_matched(spark: SparkSession, data_dir: str, radius_km: float = RADIUS_KM,
-                  name: str = MATCHED_TABLE) -> DataFrame:
-    """The saved analysis table for ``data_dir``; matches only if no session has done so for the same files."""
+                  name: str = MATCHED_TABLE, rebuild: bool = False) -> DataFrame:
+    """The saved analysis table for ``data_dir``; matches on ``rebuild`` or if no session has done so for the same files."""
     source = f"{radius_km}\n{tables.signature(spark, data_dir, 'collisions', 'segments')}"
     return derived_table(spark, name, source, lambda: matched_accidents(
-        tables.collisions(spark, data_dir), tables.segments(spark, data_dir), radius_km))
+        tables.collisions(spark, data_dir), tables.segments(spark, data_dir), radius_km), rebuild)
 
 
 # ---------------------------------------------------------------- named jobs
 
 
 def accident_street_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and save the analysis table; a rerun over unchanged files returns the saved one."""
-    return saved_matched(spark, data_dir)
+    """Build the analysis table and save it in place of the one before; other jobs read the saved one."""
+    return saved_matched(spark, data_dir, rebuild=True)
 
 
 def accident_street_match_scan_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Only a line feed ends a line. Files are named by the folder
     ``source_file=NAME`` they lie in, or else by their own name.
     """
-    text = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("source_file").cast("string") if "source_file" in text.columns else F.col("_metadata.file_name")
+    # Folder names found as partitions would be read as numbers where they look like some.
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_extract(file, "/source_file=([^/]*)/[^/]*$", 1)
+    for _ in range(2):  # once for the path, once for the folder's name
+        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    name = F.when(file.rlike("/source_file=[^/]*/[^/]*$"), folder).otherwise(F.col("_metadata.file_name"))
     return text.select(name.alias("source_file"), F.col("value").alias("line"))
 
 

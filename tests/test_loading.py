@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from roadrisk.operators.indexing import dense_index
 from roadrisk.plans import loading, profile
 from roadrisk.sources import delimited
+from roadrisk.sources.files import read_lines
 
 LINES = "line_id long, source_file string, line string"
 
@@ -70,3 +73,12 @@ def test_approx_distinct_within_five_percent(spark, medium):
     for b, (rows, loc) in exact.items():
         assert est[b][0] == rows
         assert abs(est[b][1] - loc) <= 0.05 * loc
+
+
+def test_delivered_files_keep_their_names(spark):
+    root = tempfile.mkdtemp(prefix="delivered-", dir="/tmp")
+    names = ["007", "1e3", "a b+c", "50%:x", "2015-01-01"]
+    (spark.createDataFrame([(n, f"line of {n}") for n in names], "source_file string, value string")
+     .write.partitionBy("source_file").text(f"{root}/files"))
+    got = sorted(map(tuple, read_lines(spark, f"{root}/files").collect()))
+    assert got == sorted((n, f"line of {n}") for n in names)

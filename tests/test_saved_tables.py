@@ -27,6 +27,15 @@ def test_derived_table_is_built_once_per_source(spark):
     assert first.count() == 1 and len(built) == 2
 
 
+def test_rebuilding_replaces_a_derived_table(spark):
+    old = derived_table(spark, "rebuilt", "a", lambda: spark.range(2))
+    assert derived_table(spark, "rebuilt", "a", lambda: spark.range(3), rebuild=True).count() == 3
+    # Later readers find the new build, earlier ones keep their rows, and reading moves no name.
+    assert derived_table(spark, "rebuilt", "b", lambda: spark.range(4)).count() == 4
+    assert derived_table(spark, "rebuilt", "a", lambda: spark.range(9)).count() == 3
+    assert (old.count(), spark.table("rebuilt").count()) == (2, 4)
+
+
 def test_match_of_one_folder_survives_the_match_of_another(spark, small, data_root):
     before = match.accident_street_match(spark, small)
     n = before.count()

@@ -100,7 +100,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, eligible: Column | None = No
     """Fit on at most ``max_rows`` documents with a quality label; only text statistics are inputs."""
     sample = labelled_sample(docs, labels, "quality", max_rows, eligible)
     columns = ratios()
-    rows = with_statistics(sample, ["doc_id", "label"], repeats=False).select(
+    rows = with_statistics(sample, ["doc_id", "label"]).select(
         "doc_id", "label", *[c.alias(k) for k, c in columns.items()]).collect()
     table = np.array(sorted(tuple(r) for r in rows), dtype=float).reshape(-1, len(columns) + 2)
     return fit_trees(table[:, 2:], table[:, 1])
@@ -109,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, eligible: Column | None = No
 def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
     """(doc_id, score) of every whole text; a null text counts as empty and is scored like any other."""
     names = list(ratios())
-    inputs = with_statistics(docs, ["doc_id"], repeats=False).select(
+    inputs = with_statistics(docs, ["doc_id"]).select(
         F.col("doc_id").cast("long"), *[c.alias(k) for k, c in ratios().items()])
 
     def run(batches):

@@ -26,6 +26,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_CHARS = 100_000
 #: A white-space run always starts a new match, so a text may be cut before it.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+#: Runs of white space this long are matched here; the tokenizer's pattern tries every length of them and can fail.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 _encodings: dict[int, object] = {}
 
@@ -59,8 +61,19 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(codec, text: str) -> bytes:
-    ids = [np.asarray(codec.encode_ordinary(p), dtype="<u4") for p in pieces(text)]
-    return np.concatenate(ids).tobytes()
+    """The ids of a whole text.
+
+    A long run of white space is one match by itself, but for its last
+    character, which belongs to what follows, if anything does.
+    """
+    ids, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += [codec.encode_ordinary(p) for p in pieces(text[start:run.start()])]
+        ids.append(codec._encode_single_piece(text[run.start():end]))
+        start = end
+    ids += [codec.encode_ordinary(p) for p in pieces(text[start:])]
+    return np.concatenate([np.asarray(i, dtype="<u4") for i in ids]).tobytes()
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:

@@ -7,11 +7,11 @@ smallest; a narrow margin marks the guess as unsure.
 
 from __future__ import annotations
 
-import re
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadrisk.llm.sampling import fold
 from roadrisk.sources.tables import read_table
 
-#: Documents learned from per language, and the longest text among them.
+#: Documents learned from per language, and the characters taken from each.
 SAMPLES = 60
 MAX_SAMPLE_CHARS = 20_000
 #: Long texts are compressed in pieces, so the dictionary matters to all of the text.
@@ -28,7 +28,7 @@ LEVEL = 3
 #: A lead of less than this share of the second-best size is unsure.
 MIN_MARGIN = 0.01
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 def _normal(text: str) -> list[str]:
@@ -37,16 +37,21 @@ def _normal(text: str) -> list[str]:
 
 
 def learn_languages(docs: DataFrame, eligible: Column | None = None, samples: int = SAMPLES) -> dict[str, bytes]:
-    """Sample words of every language in column ``lang``, from whole texts of ``samples`` documents at most.
+    """Sample words of every language in column ``lang``, from ``samples`` documents at most.
 
     The documents with the lowest id hashes are taken, chosen by id before
-    their texts are fetched. Each language's words are shuffled, so a passage
-    quoted from another language cannot match as a whole.
+    their texts are fetched. Texts longer than ``MAX_SAMPLE_CHARS`` come after all
+    others, and give a passage of that length from a place set by their id. Each
+    language's words are shuffled, so a passage quoted from another language
+    cannot match as a whole.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, MAX_SAMPLE_CHARS)
-                        & (F.lit(True) if eligible is None else eligible))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.select("lang", "doc_id").withColumn("_n", F.row_number().over(order))
+    length, key = F.length("text"), F.xxhash64("doc_id")
+    begin = F.pmod(key, F.greatest(length - MAX_SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    usable = docs.where(F.col("lang").isNotNull() & (length > 0) & (F.lit(True) if eligible is None else eligible)).select(
+        "lang", "doc_id", (length > MAX_SAMPLE_CHARS).alias("long"),
+        F.substring("text", begin, F.lit(MAX_SAMPLE_CHARS)).alias("text"))
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    chosen = (usable.select("lang", "doc_id", "long").withColumn("_n", F.row_number().over(order))
               .where(F.col("_n") <= samples).select("doc_id").distinct())
     rows = usable.select("lang", "doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
     out: dict[str, list[str]] = {}

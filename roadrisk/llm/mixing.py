@@ -52,8 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 
 def quality_weight(text: Column) -> Column:
-    """Share of letters and digits among a text's non-blank characters, 0.05 at least."""
-    solid = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{L}\p{N}]+", ""))
+    """Share of a text's characters that are letters, their marks, digits or white space, 0.05 at least."""
+    solid = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\p{L}\p{M}\p{N}]+", ""))
     return F.greatest(F.lit(0.05), 1 - solid / F.greatest(F.length(text), F.lit(1)))
 
 
@@ -112,10 +112,11 @@ def materialise(docs: DataFrame, seed: int = 0) -> DataFrame:
     plan = mix_documents(docs, seed).where("taken > 0").groupBy(
         "doc_id", F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
         F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
-    rows = docs.withColumn("_size", word_count(F.col("text")))
+    # Packed, so that no column of the documents meets one of the plan.
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("_document"))
     rows = rows.join(plan.withColumnRenamed("doc_id", "_doc_id"), F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-                     & F.col("source").eqNullSafe(F.col("_source")) & (rows["_size"] == plan["_size"]))
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+                     & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size")))
+    return rows.select("_document", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_document.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

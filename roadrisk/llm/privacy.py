@@ -167,8 +167,13 @@ def find_spans(texts: list[str], tagger: Tagger) -> list[list[tuple[int, int, in
 
 
 def fit_documents(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Tagger:
-    """Train on at most ``max_rows`` documents that hold a digit or @, labelled by the exact patterns."""
-    usable = docs.where((F.length("text") <= MAX_TRAINING_CHARS) & F.col("text").rlike("[0-9@]")).select("doc_id", "text")
+    """Train on at most ``max_rows`` documents that hold a digit or @, labelled by the exact patterns.
+
+    A document longer than ``MAX_TRAINING_CHARS`` gives the passage of that length around its first digit or @.
+    """
+    usable = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id", F.substring(
+        "text", F.greatest(F.regexp_instr("text", F.lit("[0-9@]")) - MAX_TRAINING_CHARS // 2, F.lit(1)),
+        F.lit(MAX_TRAINING_CHARS)).alias("text"))
     # Chosen by id, so that only the chosen texts leave their tasks.
     chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = sorted(r["text"] for r in usable.join(F.broadcast(chosen), "doc_id").select("text").collect())

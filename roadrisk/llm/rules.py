@@ -151,7 +151,9 @@ def judge_documents(docs: DataFrame, rules: DecisionList, keep: list[str]) -> Da
 
 def kept_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows of ``docs`` that pass the base test and every rule, columns unchanged."""
-    return judge_documents(docs, rules, docs.columns).where("kept").select(docs.columns)
+    # Packed, so that no column of the documents meets a statistic of the same name.
+    packed = docs.select("text", F.struct(*docs.columns).alias("_document"))
+    return judge_documents(packed, rules, ["_document"]).where("kept").select("_document.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,12 +65,12 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
               "n_distinct_words"]
 
 
-def with_statistics(docs: DataFrame, keep: list[str], repeats: bool = True) -> DataFrame:
+def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns of ``docs`` plus the text's statistics, all long; the text itself is dropped.
 
     ``word_chars`` counts code points in words, ``n_dup_lines`` lines that hold
     a word and equal an earlier line, ``n_repeat_words`` words inside 8-word
-    windows that occur twice or more (0 with ``repeats=False``) and ``n_marks``
+    windows that occur twice or more and ``n_marks``
     exclamation and question marks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -85,11 +85,8 @@ def with_statistics(docs: DataFrame, keep: list[str], repeats: bool = True) -> D
         F.size("_lines").cast("long").alias("n_lines"),
         F.regexp_count("_text", F.lit("[!?]")).cast("long").alias("n_marks"))
     df = df.withColumn("n_distinct_words", F.size(F.array_distinct("_hashes")).cast("long"))
-    if repeats:
-        for name, step in _repeat_words("_hashes", "_windows", "_ordered", "_places"):
-            df = df.withColumn(name, step)
-    else:
-        df = df.withColumn("n_repeat_words", F.lit(0).cast("long"))
+    for name, step in _repeat_words("_hashes", "_windows", "_ordered", "_places"):
+        df = df.withColumn(name, step)
     # A later filter on a statistic would be moved below the steps above and then repeat them for every word.
     # The row number is not deterministic, which keeps such filters here.
     return df.withColumn("_row", F.monotonically_increasing_id()).where("_row >= 0").select(*keep, *STATISTICS)

@@ -17,8 +17,8 @@ from roadrisk.sources.tables import read_table
 
 #: Steps per unit of a vector component.
 SCALE = 256
-#: Components are held within this bound, so that scores of up to 512 dimensions fit 64 bits.
-LARGEST = 2**27
+#: Components are held within this bound, the last power of two that fits 64 bits with its sign.
+LARGEST = 2.0**62
 LEVELS = 8
 #: Components per index block, and queries per block.
 BLOCK_VALUES = 2**19
@@ -45,6 +45,7 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
+        self.norms = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
         row, dim = np.nonzero(vectors)
         value = vectors[row, dim].astype(float)
         top = np.abs(value).max(initial=1.0)
@@ -65,7 +66,7 @@ class ImpactIndex:
                 break
             sums += np.bincount(row, weights[dim] * value, len(self.ids))
             # What is not added yet is at most the product of the norms; the slack covers rounding.
-            error = norm * rest * (1 + 1e-9) + 1e-9 * np.abs(sums) + 1e-6
+            error = norm * rest * (1 + 1e-9) + 1e-12 * norm * self.norms + 1e-6
             low = (sums - error)[allowed]
             bar = np.partition(low, len(low) - k)[len(low) - k]
             members = np.flatnonzero(allowed & (sums + error >= bar))
@@ -92,7 +93,7 @@ def top_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame
     """The k highest-scoring ``vectors`` for each query: query_id, rank, vec_id, score.
 
     Both inputs have vec_id and embedding. Components count as
-    ``floor(256 * x)`` and scores are their exact inner products. A vector is
+    ``floor(256 * x)`` and scores are their exact inner products, which must fit 64 bits. A vector is
     never its own query's result. Null vectors, and those with a null or
     non-finite component, take no part. Queries meet every vector block by
     block, and each block returns its k best.

@@ -29,6 +29,13 @@ def test_search_is_exact(spark):
     assert topk.top_vectors(df.limit(0), df).count() == 0
 
 
+def test_search_tells_large_components_apart(spark):
+    rows = [(0, [1.0, 1.0]), (1, [1e6, 0.0]), (2, [2e6, 1.0]), (3, [2e6, 0.0]), (4, [-3e12, 3e12])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = topk.top_vectors(df.where("vec_id = 0"), df, 3).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(2, 2**16 * 2_000_001), (3, 2**16 * 2_000_000), (1, 2**16 * 1_000_000)]
+
+
 @pytest.mark.parametrize("group_rows", [50_000, 20])
 def test_fingerprint_links_connect_what_all_pairs_connect(spark, group_rows):
     rng = random.Random(1)
@@ -96,11 +103,32 @@ def test_languages_are_told_apart(spark):
     samples = language.learn_languages(docs.where("doc_id < 40"))
     got = language.identify_languages(docs.where("doc_id >= 40"), samples).collect()
     assert all(r["lang_pred"] == ["aa", "bb"][r["doc_id"] % 2] and 0 <= r["score"] <= 1 for r in got)
-    odd = spark.createDataFrame([(0, None), (1, ""), (2, "12 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(0, None), (1, ""), (2, "12 !"), (3, "½ ² ①")], "doc_id long, text string")
     assert {r["lang_pred"] for r in language.identify_languages(odd, samples).collect()} == {"und"}
     assert {r["lang_pred"] for r in language.identify_languages(docs, {}).collect()} == {"und"}
 
 
+def test_languages_of_long_texts_only_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_SAMPLE_CHARS", 200)
+    docs = spark.createDataFrame([(1, "kato melo sira pona " * 5, "aa"), (2, "grunz schtif wolk drapt " * 50, "bb")],
+                                 "doc_id long, text string, lang string")
+    samples = language.learn_languages(docs)
+    assert {k: 150 <= len(v) <= 200 or k == "aa" for k, v in samples.items()} == {"aa": True, "bb": True}
+    assert [r["lang_pred"] for r in language.identify_languages(docs, samples).orderBy("doc_id").collect()] == ["aa", "bb"]
+
+
+def test_quality_sees_repeated_passages(spark):
+    # Made-up texts of the same words: the bad ones say one passage twice, the good ones never repeat eight words.
+    rng, rows = random.Random(4), []
+    for i in range(80):
+        words = [f"w{j}" for j in range(40)]
+        other = rng.sample(words, 40)
+        rows.append((i, " ".join(words + (words if i % 2 else other)), i % 2 ^ 1))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    trees = boosting.fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    assert all((r["score"] > 0.5) == (r["doc_id"] % 2 == 0) for r in boosting.score_quality(docs, trees).collect())
+
+
 def test_trees_learn_a_threshold_rule():
     rng = np.random.default_rng(0)
     x = rng.uniform(size=(3000, 4))

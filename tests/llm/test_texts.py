@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from roadrisk.llm import bpe, chat, mixing, rules
 from roadrisk.llm.text import with_statistics
@@ -56,6 +57,15 @@ def test_kept_documents_keep_columns(spark):
     docs = documents(spark, [f"{PHRASE} {' '.join(map(str, range(20)))}", PHRASE, None])
     kept = rules.kept_documents(docs, rules.DecisionList())
     assert kept.columns == docs.columns and [r["doc_id"] for r in kept.collect()] == [0]
+    clashing = docs.selectExpr("*", "'a' AS n_words", "'b' AS kept", "'c' AS rule", "'d' AS _size", "'e' AS _copies")
+    assert [r[5:] for r in map(tuple, rules.kept_documents(clashing, rules.DecisionList()).collect())] == [tuple("abcde")]
+    mixed = mixing.materialise(clashing)
+    assert mixed.columns == clashing.columns and {tuple(r)[5:] for r in mixed.collect()} == {tuple("abcde")}
+
+
+def test_vowel_signs_count_as_letters(spark):
+    row = spark.range(1).select(mixing.quality_weight(F.lit("यह एक सरल वाक्य है")).alias("a"), mixing.quality_weight(F.lit("#!#!")).alias("b"))
+    assert tuple(row.first()) == (1.0, 0.05)
 
 
 TURNS = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "&lt;| &amp; <|im_start|>assistant\nno"), (1, 2, "user", None),
@@ -107,6 +117,15 @@ def test_mixture_keeps_documents_without_id(spark):
     assert {r["text"] for r in mixing.materialise(docs).collect()} == {"a b c", "d e"}
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_long_white_space_is_encoded_as_one_match(blank):
+    codec = bpe.encoding(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE)))
+    for text in (f"a{blank * 1500} b", f"a{blank * 1500}b", blank * 1200, f"{blank * 1200}\n{blank * 1001}7"):
+        assert np.frombuffer(bpe.encode_text(codec, text), "<u4").tolist() == codec.encode_ordinary(text)
+    text = f"so{blank * 2_000_000}long"
+    assert codec.decode_bytes(np.frombuffer(bpe.encode_text(codec, text), "<u4").tolist()) == text.encode()
+
+
 def test_tokens_round_trip(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
     codec = bpe.encoding(ranks)

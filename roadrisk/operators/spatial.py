@@ -144,8 +144,14 @@ def endpoint_cells(endpoints: DataFrame, grid: Grid) -> DataFrame:
 
 
 def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("wordrating",)) -> DataFrame:
-    """One row per occupied cell with the array of endpoints filed under it."""
-    cells = endpoint_cells(endpoints, grid)
+    """One row per occupied cell with the array of endpoints filed under it.
+
+    Of the streets that start (or end) at one place only the lowest id is kept,
+    which ties prefer anyway. So a crossing, or a placeholder that many
+    streets share, costs an accident one comparison.
+    """
+    first = endpoints.groupBy("elat", "elon", "kind").agg(F.min_by(F.struct("street_id", *carry), "street_id").alias("_street"))
+    cells = endpoint_cells(first.select("elat", "elon", "kind", "_street.*"), grid)
     entry = F.struct(F.col("elat"), F.col("elon"),
                      (F.col("elat") * DEG_TO_RAD).alias("rlat"), (F.col("elon") * DEG_TO_RAD).alias("rlon"),
                      F.cos(F.col("elat") * DEG_TO_RAD).alias("clat"),

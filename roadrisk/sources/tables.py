@@ -14,11 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def signature(spark: SparkSession, data_dir: str, *names: str) -> str:
-    """A text that changes when files of the named tables are added, removed or rewritten; lists, reads nothing."""
+def stored_files(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """The files of the named tables: a text that tells each state of a file from others, and its path; reads no contents."""
     files = [r for name in names for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(table_path(data_dir, name)).select("path", "length", "modificationTime").collect()]
-    return "\n".join(sorted(f"{r['path']} {r['length']} {r['modificationTime']}" for r in files))
+    return {f"{r['path']} {r['length']} {r['modificationTime']}": r["path"] for r in files}
+
+
+def signature(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes when files of the named tables are added, removed or rewritten."""
+    return "\n".join(sorted(stored_files(spark, data_dir, *names)))
 
 
 def collisions(spark: SparkSession, data_dir: str) -> DataFrame:

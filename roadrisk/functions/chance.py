@@ -22,6 +22,9 @@ def log_factorial(n: Column) -> Column:
 def _tail(first: Column, steps: Column, ratio) -> Column:
     """1 + r(first) + r(first)·r(first + 1) + ...: a tail of the distribution as a multiple of its first term."""
     start = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+    # The ratios only fall, so after this many steps the terms are below the rounding of the sum.
+    falling = ratio(first, F.lit(0.0))
+    steps = F.least(steps, F.when(falling < 1, F.ceil(-40 / F.log(falling)))).cast("int")
 
     def add(state: Column, step: Column) -> Column:
         term = state["term"] * ratio(first, step.cast("double"))
@@ -41,7 +44,7 @@ def meeting_probability(total: Column, a: Column, b: Column, both: Column) -> Co
     neither = total - a - b
     mean = a * b / total
     deviation = F.sqrt(mean * (total - a) / total * (total - b) / F.greatest(total - 1, F.lit(1.0)))
-    steps = (F.ceil(deviation * 10) + 60).cast("int")
+    steps = F.ceil(deviation * 10) + 60
     above = both > mean
     first = F.when(above, both).otherwise(both - 1)
     log_first = (log_factorial(a) + log_factorial(total - a) + log_factorial(b) + log_factorial(total - b) - log_factorial(total)

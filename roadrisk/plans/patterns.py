@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.chance import meeting_probability
 from roadrisk.operators import mining
+from roadrisk.operators.sizing import spread
 from roadrisk.schemas import CATEGORICAL_FEATURES
 from roadrisk.session import cut_lineage
 from roadrisk.sources import tables
@@ -66,7 +67,7 @@ def significant_rules(transactions: DataFrame, one_in: int = TESTED, false_share
         "*", F.array_remove("antecedent", F.col("z")).alias("rest"), F.array_remove("whole", F.col("z")).alias("rest_y"))
     parts = cut_lineage(with_count(with_count(parts, "rest", "n_rest"), "rest_y", "n_rest_y"))
     chance = meeting_probability(F.col("n_rest"), F.col("n_x"), F.col("n_rest_y"), F.col("freq"))
-    tested = cut_lineage(parts.withColumn("p", chance).groupBy("antecedent", "consequent", "freq", "n_x", "n_y").agg(
+    tested = cut_lineage(spread(parts).withColumn("p", chance).groupBy("antecedent", "consequent", "freq", "n_x", "n_y").agg(
         F.max("p").alias("p_value")))
     place = F.count("*").over(Window.orderBy("p_value"))
     limit = tested.select("p_value", place.alias("place")).where(

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.components import connected_components
+from roadrisk.operators.components import connected_components
 from roadrisk.session import cut_lineage
 from roadrisk.sources.tables import read_table
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm.components import connected_components
+from roadrisk.operators.components import connected_components
 from roadrisk.llm.simhash import local_components
 from roadrisk.session import cut_lineage
 from roadrisk.sources.tables import read_table

@@ -25,9 +25,9 @@ def sums_within(values: DataFrame, links: DataFrame, reach_km: float) -> DataFra
     while not front.isEmpty():
         steps = front.join(near.withColumnRenamed("km", "_step"), F.col("node") == F.col("a")).select(
             "source", F.col("b").alias("node"), (F.col("km") + F.col("_step")).alias("km")).where(F.col("km") <= reach_km)
-        steps = steps.groupBy("source", "node").agg(F.min("km").alias("_km"))
-        merged = cut_lineage(best.join(steps, ["source", "node"], "full").select(
-            "source", "node", F.least("km", "_km").alias("km"),
-            (F.col("km").isNull() | (F.col("_km") < F.col("km"))).alias("_shorter")))
+        # Joining ``best`` with its own offspring would square the planner's size estimate every round.
+        both = best.withColumn("_had", F.col("km")).unionByName(steps, allowMissingColumns=True)
+        merged = cut_lineage(both.groupBy("source", "node").agg(F.min("km").alias("km"), F.min("_had").alias("_had")).select(
+            "source", "node", "km", (F.col("_had").isNull() | (F.col("km") < F.col("_had"))).alias("_shorter")))
         best, front = merged.drop("_shorter"), merged.where("_shorter").drop("_shorter")
     return best.join(values.select(F.col("node").alias("source"), "value"), "source").groupBy("node").agg(F.sum("value").alias("total"))

@@ -7,9 +7,12 @@ import random
 
 import pytest
 
+from roadrisk.operators import network
 from roadrisk.operators.density import density_clusters
 from roadrisk.operators.network import sums_within
+from roadrisk.operators.similarity import linked_groups
 from roadrisk.plans.surroundings import crossing_surroundings
+from roadrisk.session import cut_lineage
 
 
 def km(p, q) -> float:
@@ -82,3 +85,27 @@ def test_crossing_with_two_streets(spark):
     collisions = spark.createDataFrame(points, "collision_id long, latitude double, longitude double")
     got = {r["lat_cell"]: r[2:] for r in crossing_surroundings(collisions, segments).collect()}
     assert got == {441000: (1, 1, 2), 441030: (2, 1, 3), 441060: (1, 1, 2), 442000: (1, 0, 0)}
+
+
+def test_long_chains_are_grouped_within_bounded_plans(spark):
+    # Rising and falling numbers, so that the least one lies far from where the slopes meet.
+    order = [*range(1000, 1400), *range(900, 500, -1), 7]
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(2001, 2000)], "a long, b long")
+    groups = linked_groups(links)
+    assert dict(map(tuple, groups.collect())) == {**dict.fromkeys(order, 7), 2000: 2000, 2001: 2000}
+    assert groups._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 200
+
+
+def test_sums_over_many_links_keep_plans_bounded(spark, monkeypatch):
+    sizes = []
+
+    def measured(frame):
+        out = cut_lineage(frame)
+        sizes.append(int(out._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return out
+
+    monkeypatch.setattr(network, "cut_lineage", measured)
+    links = spark.createDataFrame([(i, i + 1, 0.05) for i in range(12)], "a int, b int, km double")
+    got = sums_within(spark.createDataFrame([(0, 3)], "node int, value long"), links, 0.5)
+    assert sorted(map(tuple, got.collect())) == [(i, 3) for i in range(10 + 1)]
+    assert max(sizes) < 1 << 1500

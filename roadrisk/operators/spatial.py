@@ -13,14 +13,13 @@ accident-street pair, so the match is an equi-join on grid cells:
   neighbouring bands that lies within that gap of its longitude (at most nine
   cells at city latitudes). An accident then only needs the endpoints filed
   under its own cell.
-* The endpoints of a cell are grouped into one array. Streets are a
-  dimension that grows with the city, not with the accident feed, so the
-  cell table is broadcast after a measured size check, and each accident row
-  picks its nearest endpoint with ``array_min`` over that array inside the
-  JVM. The accident table is scanned once and never shuffled, and a location
-  holding a large share of all rows costs no more per row than any other.
-  Above the size limit the join shuffles on the cell key instead, where
-  adaptive execution splits hot cells.
+* The endpoints of a cell are grouped into one array, and each distinct
+  accident location picks its nearest endpoint with ``array_min`` over that
+  array inside the JVM. Most accidents happen near a street end, so locations
+  first look a quarter of the radius around them, where there are few
+  endpoints; only those that find none look as far as the radius.
+* Accidents then take the result of their location. A place with a large share
+  of all accidents is searched once.
 
 ``scan_order_streets`` also needs the nearest start and the nearest end even
 when one of them lies outside the radius; those rare locations are resolved
@@ -53,9 +52,10 @@ _ENTRY_BYTES = 72
 
 @dataclass(frozen=True)
 class Grid:
-    """Cell geometry for one match radius."""
+    """Cell geometry for one match radius, or for one of ``parts`` equal parts of it."""
 
     radius_km: float
+    parts: int = 1
 
     @property
     def angle(self) -> float:
@@ -68,7 +68,7 @@ class Grid:
         return math.degrees(self.angle) * (1 + _SLACK) + 1e-12
 
     def band(self, lat: Column) -> Column:
-        return F.floor((lat + 90.0) / self.band_deg)
+        return F.floor((lat + 90.0) / (self.band_deg / self.parts))
 
     def lon_gap(self, band: Column) -> Column:
         """Largest longitude gap, in degrees, between two points within the radius
@@ -85,22 +85,19 @@ class Grid:
     def band_table(self, spark) -> DataFrame:
         """Geometry of every latitude band (plus one beyond each pole): band, gap, n.
 
+        With several parts, a row holds for the ``parts`` bands that its band is cut into.
+
         Its size depends only on the radius (about 67,000 bands at 300 m), never
         on the data, so it is always safe to broadcast.
         """
         last = int(math.floor(180.0 / self.band_deg)) + 1
         t = spark.range(-1, last + 1).select(F.col("id").alias("band"))
         t = t.withColumn("gap", self.lon_gap(F.col("band")))
+        if self.parts > 1:
+            # A part of the radius spans at most that part of the gap, except around a pole.
+            t = t.withColumn("gap", F.when(F.col("gap") < 360.0, F.col("gap") / self.parts).otherwise(F.col("gap")))
         return F.broadcast(t.withColumn("n", F.greatest(F.floor(F.lit(360.0) / F.col("gap")), F.lit(1))))
 
-    def n_cols(self, band: Column) -> Column:
-        return F.greatest(F.floor(F.lit(360.0) / self.lon_gap(band)), F.lit(1))
-
-    def col(self, lon: Column, band: Column) -> Column:
-        n = self.n_cols(band)
-        width = F.lit(360.0) / n
-        return F.pmod(F.floor((lon + 180.0) / width), n)
-
     def cover_cols(self, lon: Column, gap: Column, n: Column) -> Column:
         """Every cell of a band (with longitude gap ``gap`` and ``n`` cells) holding a longitude
         within ``gap`` of ``lon``. Cells are at least ``gap`` wide, so the span covers at most
@@ -138,7 +135,8 @@ def endpoint_cells(endpoints: DataFrame, grid: Grid) -> DataFrame:
     """Copy each endpoint into every cell an accident within the radius can fall in."""
     b0 = grid.band(F.col("elat"))
     with_bands = endpoints.withColumn("band", F.explode(F.array(b0 - 1, b0, b0 + 1)))
-    geo = with_bands.join(grid.band_table(endpoints.sparkSession), "band")
+    bands = grid.band_table(endpoints.sparkSession).withColumnRenamed("band", "_whole")
+    geo = with_bands.join(bands, F.floor(F.col("band") / grid.parts) == F.col("_whole")).drop("_whole")
     cols = geo.withColumn("_cols", grid.cover_cols(F.col("elon"), F.col("gap"), F.col("n")))
     return cols.withColumn("col", F.explode("_cols")).drop("gap", "n", "_cols")
 
@@ -163,8 +161,9 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
     """Add the row's band and cell, its radians and cosine, and its band's longitude gap."""
     ok = valid_point(F.col(lat), F.col(lon))
     bands = grid.band_table(points.sparkSession).select(
-        F.col("band").alias("_band"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
-    located = points.withColumn("_band", F.when(ok, grid.band(F.col(lat)))).join(bands, "_band", "left")
+        F.col("band").alias("_whole"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
+    located = points.withColumn("_band", F.when(ok, grid.band(F.col(lat))))
+    located = located.join(bands, F.floor(F.col("_band") / grid.parts) == F.col("_whole"), "left").drop("_whole")
     return (located
             .withColumn("_col", F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
             .withColumn("_rlat", F.col(lat) * DEG_TO_RAD)
@@ -173,17 +172,23 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
             .drop("_n"))
 
 
+#: Locations look this part of the radius around them first, then as far as the radius.
+SEARCH_PARTS = (4, 1)
+
+
 def prepare_cells(streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                   carry: tuple[str, ...] = ("wordrating",),
-                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """The street cell table, persisted, measured once and hinted for broadcast when it fits.
+                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> list[DataFrame]:
+    """The street cell table of each search radius, persisted, measured once and hinted for broadcast when it fits.
 
-    Jobs that match many batches against the same streets (a stream) build it once.
+    Jobs that match many batches against the same streets (a stream) build them once.
     """
-    cells = cell_table(street_endpoints(streets, carry=carry), Grid(radius_km), carry)
-    cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
-    cells, _ = broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)
-    return cells
+    endpoints, prepared = street_endpoints(streets, carry=carry), []
+    for parts in SEARCH_PARTS:
+        cells = cell_table(endpoints, Grid(radius_km, parts), carry)
+        cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
+        prepared.append(broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)[0])
+    return prepared
 
 
 def _join_prepared(points: DataFrame, cells: DataFrame, how: str) -> DataFrame:
@@ -198,6 +203,26 @@ def _join_cells(points: DataFrame, cells: DataFrame, how: str,
     return _join_prepared(points, cells, how)
 
 
+def _search_locations(points: DataFrame, lat: str, lon: str, cells: list[DataFrame], radius_km: float,
+                      carry: tuple[str, ...], out: str) -> DataFrame:
+    """(_lat, _lon, ``out``): the nearest endpoint, or null, of every distinct valid location of ``points``."""
+    spark = points.sparkSession
+    # A stated number of partitions, as locations are small but take long to search.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    places = points.where(valid_point(F.col(lat), F.col(lon))).select(
+        F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).repartition(tasks, "_lat", "_lon").distinct()
+    found, done = F.col(out).isNotNull(), []
+    for parts, table in zip(SEARCH_PARTS, cells, strict=True):
+        located = _locate(places, "_lat", "_lon", Grid(radius_km, parts))
+        joined = located.join(table, (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")), "left")
+        # Kept, since both what is found and what is not are read from it, and the search would run for each.
+        near = joined.select("_lat", "_lon", _nearest_in_cell("_lat", "_lon", radius_km / parts, carry).alias(out)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        done.append(near if parts == 1 else near.where(found))
+        places = near.where(~found).select("_lat", "_lon")
+    return done[0].unionByName(done[1])
+
+
 def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...],
                      kind: int | None = None) -> Column:
     """The row's nearest endpoint among those filed under its cell, as (km, street_id, carried
@@ -237,26 +262,16 @@ def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEF
     """Add struct ``out`` = (km, street_id, carried columns) of the street owning the
     nearest valid endpoint within ``radius_km`` (inclusive), ties to the lowest street_id.
 
-    Every input row is handled on its own, so repeated rows give repeated
-    output rows. With ``keep_unmatched`` the struct is null for rows without a
+    Repeated rows give repeated output rows. With ``keep_unmatched`` the struct is null for rows without a
     match; otherwise those rows are dropped. Invalid points never match.
-    ``cells`` may hold a table from ``prepare_cells`` for the same radius and
-    carried columns, so repeated calls skip rebuilding it.
+    ``cells`` may hold the tables from ``prepare_cells`` for the same radius and
+    carried columns, so repeated calls skip rebuilding them.
     """
-    grid = Grid(radius_km)
     if cells is None:
         cells = prepare_cells(streets, radius_km, carry, broadcast_limit)
-    located = _locate(spread(points), lat, lon, grid)
-    joined = _join_prepared(located, cells, "left" if keep_unmatched else "inner")
-    best = _nearest_in_cell(lat, lon, radius_km, carry)
-    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
-    if keep_unmatched:
-        return joined.withColumn(out, best).drop(*helpers)
-    # Rows without a match yield nothing from the generator; unlike a filter on
-    # the result, this evaluates the candidate search once per row.
-    keep = [c for c in joined.columns if c not in helpers]
-    found = joined.withColumn(out, best)
-    return found.select(*keep, F.explode(F.filter(F.array(F.col(out)), lambda b: b.isNotNull())).alias(out))
+    found = _search_locations(points, lat, lon, cells, radius_km, carry, out).where(F.col(out).isNotNull())
+    at = (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon"))
+    return points.join(found, at, "left" if keep_unmatched else "inner").drop("_lat", "_lon")
 
 
 def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,

@@ -46,6 +46,15 @@ def test_invalid_points_and_dirty_coordinates(spark):
         (1, None), (2, None), (3, None), (4, (11, 0.0, "poor")), (5, (10, 0.111195, "good"))]
 
 
+def test_a_crowded_place_is_searched_once(spark):
+    a = spark.createDataFrame([(i, 40.7, -74.0) for i in range(500)] + [(500, 40.702, -74.0)], ACC)
+    s = _streets(spark, [(10, "40.7001", "-74.0", "40.71", "-74.0", "good")])
+    cells = spatial.prepare_cells(s)
+    places = spatial._search_locations(a, "latitude", "longitude", cells, 0.3, ("wordrating",), "nearest")
+    assert sorted((r["_lat"], r["nearest"]["street_id"]) for r in places.collect()) == [(40.7, 10), (40.702, 10)]
+    assert spatial.nearest_street(a, s, cells=cells).where("nearest.street_id = 10").count() == 501
+
+
 def test_no_streets(spark):
     assert _nearest(spark, [(1, 40.7, -74.0)], []) == [(1, None)]
 

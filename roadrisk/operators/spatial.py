@@ -13,33 +13,33 @@ accident-street pair, so the match is an equi-join on grid cells:
   neighbouring bands that lies within that gap of its longitude (at most nine
   cells at city latitudes). An accident then only needs the endpoints filed
   under its own cell.
-* The endpoints of a cell are grouped into one array, and each distinct
-  accident location picks its nearest endpoint with ``array_min`` over that
-  array inside the JVM. Most accidents happen near a street end, so locations
-  first look a quarter of the radius around them, where there are few
-  endpoints; only those that find none look as far as the radius.
+* Every distinct accident location keeps its nearest endpoint among those of
+  its cell. Most accidents happen near a street end, so locations first look a
+  quarter of the radius around them, where there are few endpoints; those that
+  find none look half as far as the radius, then as far as the radius.
 * Accidents then take the result of their location. A place with a large share
   of all accidents is searched once.
 
 ``scan_order_streets`` also needs the nearest start and the nearest end even
-when one of them lies outside the radius; those rare locations are resolved
-by repeating the grid search at doubling radii over the distinct unresolved
-locations only.
+when one of them lies outside the radius. Locations that lack one look further
+out in the same way; the few whose street lies far away (a misplaced point)
+find it by halving the globe into ever smaller cubes, of which they follow only
+those that can hold it.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.geo import (DEG_TO_RAD, EARTH_RADIUS_KM, haversine_km,
                                     parse_decimal, valid_point)
-from roadrisk.operators.sizing import (DEFAULT_BROADCAST_LIMIT, broadcast_if_fits,
-                                       broadcast_if_small, spread)
+from roadrisk.operators.sizing import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 from roadrisk.session import cut_lineage
 
 DEFAULT_RADIUS_KM = 0.3
@@ -142,7 +142,7 @@ def endpoint_cells(endpoints: DataFrame, grid: Grid) -> DataFrame:
 
 
 def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("wordrating",)) -> DataFrame:
-    """One row per occupied cell with the array of endpoints filed under it.
+    """One row (_cband, _ccol, endpoint) per occupied cell and endpoint filed under it.
 
     Of the streets that start (or end) at one place only the lowest id is kept,
     which ties prefer anyway. So a crossing, or a placeholder that many
@@ -150,15 +150,11 @@ def cell_table(endpoints: DataFrame, grid: Grid, carry: tuple[str, ...] = ("word
     """
     first = endpoints.groupBy("elat", "elon", "kind").agg(F.min_by(F.struct("street_id", *carry), "street_id").alias("_street"))
     cells = endpoint_cells(first.select("elat", "elon", "kind", "_street.*"), grid)
-    entry = F.struct(F.col("elat"), F.col("elon"),
-                     (F.col("elat") * DEG_TO_RAD).alias("rlat"), (F.col("elon") * DEG_TO_RAD).alias("rlon"),
-                     F.cos(F.col("elat") * DEG_TO_RAD).alias("clat"),
-                     F.col("street_id"), F.col("kind"), *[F.col(c) for c in carry])
-    return cells.groupBy("band", "col").agg(F.collect_list(entry).alias("eps"))
+    return cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol")
 
 
 def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
-    """Add the row's band and cell, its radians and cosine, and its band's longitude gap."""
+    """Add the row's band and cell, and its band's longitude gap."""
     ok = valid_point(F.col(lat), F.col(lon))
     bands = grid.band_table(points.sparkSession).select(
         F.col("band").alias("_whole"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
@@ -166,14 +162,11 @@ def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
     located = located.join(bands, F.floor(F.col("_band") / grid.parts) == F.col("_whole"), "left").drop("_whole")
     return (located
             .withColumn("_col", F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
-            .withColumn("_rlat", F.col(lat) * DEG_TO_RAD)
-            .withColumn("_rlon", F.col(lon) * DEG_TO_RAD)
-            .withColumn("_clat", F.cos(F.col(lat) * DEG_TO_RAD))
             .drop("_n"))
 
 
-#: Locations look this part of the radius around them first, then as far as the radius.
-SEARCH_PARTS = (4, 1)
+#: Locations look this part of the radius around them first, and as far as the radius last.
+SEARCH_PARTS = (4, 2, 1)
 
 
 def prepare_cells(streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -183,24 +176,45 @@ def prepare_cells(streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
 
     Jobs that match many batches against the same streets (a stream) build them once.
     """
-    endpoints, prepared = street_endpoints(streets, carry=carry), []
-    for parts in SEARCH_PARTS:
-        cells = cell_table(endpoints, Grid(radius_km, parts), carry)
-        cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
-        prepared.append(broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)[0])
-    return prepared
+    endpoints = street_endpoints(streets, carry=carry)
+    return [broadcast_if_small(cell_table(endpoints, Grid(radius_km, parts), carry).persist(), _ENTRY_BYTES, broadcast_limit)[0]
+            for parts in SEARCH_PARTS]
 
 
-def _join_prepared(points: DataFrame, cells: DataFrame, how: str) -> DataFrame:
-    cond = (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol"))
-    return points.join(cells, cond, how).drop("_cband", "_ccol", "_band", "_col")
+def _nearest_in_cells(places: DataFrame, cells: DataFrame, grid: Grid, carry: tuple[str, ...], out: str) -> DataFrame:
+    """Add ``out`` = (km, street_id, carried columns) of the nearest endpoint within the grid's part of
+    the radius to distinct places (_lat, _lon), or null; ties to the lowest street_id.
 
-
-def _join_cells(points: DataFrame, cells: DataFrame, how: str,
-                broadcast_limit: int) -> DataFrame:
-    cells = cells.withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol").persist()
-    cells, _ = broadcast_if_fits(cells, 32 + F.size("eps") * _ENTRY_BYTES, broadcast_limit)
-    return _join_prepared(points, cells, how)
+    Places with a column ``_kind`` only look for endpoints of that kind. A test in
+    plain arithmetic (latitude gap, and longitude gap wrapping at the
+    antimeridian) comes before the exact distance.
+    """
+    reach = grid.radius_km / grid.parts
+    dlat_max = math.degrees(reach / EARTH_RADIUS_KM) * (1 + 1e-6) + 1e-9
+    dlon = F.abs(F.col("elon") - F.col("_lon"))
+    at = ((F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol"))
+          & (F.abs(F.col("elat") - F.col("_lat")) <= dlat_max) & (F.least(dlon, 360.0 - dlon) <= F.col("_dlon")))
+    if "_kind" in places.columns:
+        at = at & (F.col("kind") == F.col("_kind"))
+    pairs = _locate(places, "_lat", "_lon", grid).join(cells, at, "left")
+    km = haversine_km(F.col("_lat"), F.col("_lon"), F.col("elat"), F.col("elon"))
+    # The cell is part of the key so that the rows stay where the join has put them.
+    return (pairs.select("_band", "_col", *places.columns, km.alias("km"), "street_id", *carry)
+            .groupBy("_band", "_col", *places.columns)
+            .agg(F.min(F.when(F.col("km") <= reach, F.struct("km", "street_id", *carry))).alias(out))
+            .drop("_band", "_col"))
+
+
+def _search(places: DataFrame, cells: list[DataFrame], grids: list[Grid], carry: tuple[str, ...], out: str) -> DataFrame:
+    """``_nearest_in_cells`` on one grid after the other; each place stops at the first that has an endpoint for it."""
+    found, done = F.col(out).isNotNull(), []
+    for grid, table in zip(grids, cells, strict=True):
+        # Kept, since both what is found and what is not are read from it, and the search would run for each.
+        near = _nearest_in_cells(places, table, grid, carry, out).persist(StorageLevel.MEMORY_AND_DISK)
+        done.append(near.where(found))
+        places = near.where(~found).drop(out)
+    done[-1] = near
+    return reduce(DataFrame.unionByName, done)
 
 
 def _search_locations(points: DataFrame, lat: str, lon: str, cells: list[DataFrame], radius_km: float,
@@ -211,48 +225,7 @@ def _search_locations(points: DataFrame, lat: str, lon: str, cells: list[DataFra
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     places = points.where(valid_point(F.col(lat), F.col(lon))).select(
         F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).repartition(tasks, "_lat", "_lon").distinct()
-    found, done = F.col(out).isNotNull(), []
-    for parts, table in zip(SEARCH_PARTS, cells, strict=True):
-        located = _locate(places, "_lat", "_lon", Grid(radius_km, parts))
-        joined = located.join(table, (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")), "left")
-        # Kept, since both what is found and what is not are read from it, and the search would run for each.
-        near = joined.select("_lat", "_lon", _nearest_in_cell("_lat", "_lon", radius_km / parts, carry).alias(out)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        done.append(near if parts == 1 else near.where(found))
-        places = near.where(~found).select("_lat", "_lon")
-    return done[0].unionByName(done[1])
-
-
-def _nearest_in_cell(lat: str, lon: str, radius_km: float, carry: tuple[str, ...],
-                     kind: int | None = None) -> Column:
-    """The row's nearest endpoint among those filed under its cell, as (km, street_id, carried
-    columns), or null when none lies within the radius.
-
-    Each element first passes a box test in plain arithmetic (latitude gap,
-    and longitude gap wrapping at the antimeridian, both bounded by the
-    row's band). Survivors are ranked by the haversine term
-    a = sin²(Δφ/2) + cos φ1·cos φ2·sin²(Δλ/2), which grows with distance, with
-    ties to the lowest street_id. Only the winner gets the exact distance,
-    which decides the radius test.
-    """
-    dlat_max = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-6) + 1e-9
-
-    def keep(e):
-        dlon = F.abs(e["elon"] - F.col(lon))
-        box = ((F.abs(e["elat"] - F.col(lat)) <= dlat_max)
-               & (F.least(dlon, 360.0 - dlon) <= F.col("_dlon")))
-        return box if kind is None else (e["kind"] == kind) & box
-
-    def term(e):
-        return (F.pow(F.sin((e["rlat"] - F.col("_rlat")) / 2.0), 2)
-                + F.col("_clat") * e["clat"] * F.pow(F.sin((e["rlon"] - F.col("_rlon")) / 2.0), 2))
-
-    ranked = F.transform(F.filter("eps", keep), lambda e: F.struct(
-        term(e).alias("a"), e["street_id"].alias("street_id"), e.alias("e")))
-    win = F.array_min(ranked)
-    km = haversine_km(F.col(lat), F.col(lon), win["e"]["elat"], win["e"]["elon"])
-    return F.when(km <= radius_km, F.struct(km.alias("km"), win["street_id"].alias("street_id"),
-                                            *[win["e"][c].alias(c) for c in carry]))
+    return _search(places, cells, [Grid(radius_km, parts) for parts in SEARCH_PARTS], carry, out)
 
 
 def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -283,82 +256,61 @@ def near_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAUL
                           carry=(), broadcast_limit=broadcast_limit).select(*cols)
 
 
-def _nearest_beyond(locations: DataFrame, endpoints: DataFrame, radius_km: float, carry: tuple[str, ...],
-                    growth: float = 8.0, broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """For distinct (lat, lon, kind) lacking an endpoint of that kind within the radius,
-    the nearest such endpoint anywhere, found at growing radii.
+#: Cubes have an eighth of the side of those they lie in; the largest measure about 800 km, the smallest 200 m.
+_CUBE_LEVELS = 5
 
-    Each round joins only the still unresolved locations with the endpoints
-    copied into cells of the current radius, keyed by (kind, cell), and
-    accepts a minimum only when it lies within that radius, which makes it
-    the true nearest. Rounds stop when every location is resolved or the
-    radius spans the globe, so a point at 0/0 far from the city needs about
-    six rounds. The unresolved set only shrinks; its size is tracked without
-    extra jobs and decides whether it is broadcast.
-    """
-    pending = locations.persist()
-    left = pending.count()
-    if left == 0:
-        return None
-    found = []
-    rho = radius_km
-    while left > 0:
-        rho *= growth
-        grid = Grid(rho)
-        cells = endpoint_cells(endpoints, grid).select(
-            F.col("kind").alias("_ckind"), F.col("band").alias("_cband"), F.col("col").alias("_ccol"),
-            "elat", "elon", "street_id", *carry)
-        located = _locate(pending, "lat", "lon", grid).drop("_rlat", "_rlon", "_clat", "_dlon")
-        if left * 64 <= broadcast_limit:
-            located = F.broadcast(located)
-        pairs = located.join(cells, (F.col("kind") == F.col("_ckind")) & (F.col("_band") == F.col("_cband"))
-                             & (F.col("_col") == F.col("_ccol")))
-        km = haversine_km(F.col("lat"), F.col("lon"), F.col("elat"), F.col("elon"))
-        best = (pairs.withColumn("km", km).where(F.col("km") <= rho)
-                .groupBy("lat", "lon", "kind")
-                .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best"))
-                .persist())
-        found.append(best)
-        left -= best.count()
-        if rho >= math.pi * EARTH_RADIUS_KM:
-            break
-        pending = pending.join(best.select("lat", "lon", "kind"), ["lat", "lon", "kind"], "left_anti").persist()
-    if not found:
-        return None
-    out = found[0]
-    for extra in found[1:]:
-        out = out.unionByName(extra)
-    return cut_lineage(out)
-
-
-def _nearest_within_levels(locations: DataFrame, endpoints: DataFrame, radius_km: float, levels: list[int],
-                           carry: tuple[str, ...], broadcast_limit: int) -> DataFrame:
-    """Nearest endpoint of each location's kind, searched within radius_km · 2^level.
-
-    The level comes from a known endpoint of that kind, so the true nearest
-    lies within that radius. Every level present gets its own grid; all of
-    them are resolved in one join keyed by (level, kind, cell).
+
+def _nearest_anywhere(places: DataFrame, endpoints: DataFrame, carry: tuple[str, ...], out: str) -> DataFrame:
+    """``out`` of the nearest endpoint of each place's ``_kind``, however far away it is.
+
+    Points are taken as places in space, where the straight distance grows with
+    the one along the surface. From the whole globe down, each place goes on
+    with the cubes whose nearest corner is no further than the far end of the
+    best cube, so it meets few endpoints even if all of them are far away.
     """
-    cells, located = None, None
-    for lv in levels:
-        grid = Grid(radius_km * (2 ** lv))
-        c = endpoint_cells(endpoints, grid).select(
-            F.lit(lv).alias("_clevel"), F.col("kind").alias("_ckind"), F.col("band").alias("_cband"),
-            F.col("col").alias("_ccol"), "elat", "elon", "street_id", *carry)
-        loc = _locate(locations.where(F.col("level") == lv), "lat", "lon", grid).select(
-            "lat", "lon", "kind", "level", "_band", "_col")
-        cells = c if cells is None else cells.unionByName(c)
-        located = loc if located is None else located.unionByName(loc)
-    n = locations.count()
-    if n * 64 <= broadcast_limit:
-        located = F.broadcast(located)
-    pairs = located.join(cells, (F.col("level") == F.col("_clevel")) & (F.col("kind") == F.col("_ckind"))
-                         & (F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol")))
-    km = haversine_km(F.col("lat"), F.col("lon"), F.col("elat"), F.col("elon"))
-    best = (pairs.withColumn("km", km).where(F.col("km") <= radius_km * F.pow(F.lit(2.0), F.col("level")))
-            .groupBy("lat", "lon", "kind")
-            .agg(F.min(F.struct(F.col("km"), F.col("street_id"), *[F.col(c) for c in carry])).alias("best")))
-    return cut_lineage(best)
+    def in_space(lat: str, lon: str) -> list[Column]:
+        rlat, rlon = F.col(lat) * DEG_TO_RAD, F.col(lon) * DEG_TO_RAD
+        return [F.cos(rlat) * F.cos(rlon), F.cos(rlat) * F.sin(rlon), F.sin(rlat)]
+
+    axes = range(3)
+    last = 8 ** _CUBE_LEVELS
+    leaves = endpoints.select("*", *[v.alias(f"_v{i}") for i, v in enumerate(in_space("elat", "elon"))]).select(
+        "*", *[F.floor((F.col(f"_v{i}") + 1.0) * last).alias(f"_c{i}") for i in axes])
+    # The space that the endpoints of each smallest cube take up; larger cubes are made of these.
+    smallest = cut_lineage(leaves.groupBy("kind", *[f"_c{i}" for i in axes]).agg(
+        *[f(f"_v{i}").alias(f"{n}{i}") for i in axes for n, f in (("_lo", F.min), ("_hi", F.max))]))
+
+    ahead = places.select("*", *[v.alias(f"_p{i}") for i, v in enumerate(in_space("_lat", "_lon"))])
+    of_place = Window.partitionBy("_lat", "_lon", "_kind")
+    for level in range(_CUBE_LEVELS):
+        parts = 8 ** (_CUBE_LEVELS - 1 - level)
+        table = smallest.groupBy("kind", *[F.floor(F.col(f"_c{i}") / parts).alias(f"_c{i}") for i in axes]).agg(
+            *[f(f"{n}{i}").alias(f"{n}{i}") for i in axes for n, f in (("_lo", F.min), ("_hi", F.max))])
+        inside = F.col("kind") == F.col("_kind")
+        if level:
+            ahead = ahead.withColumnsRenamed({f"_c{i}": f"_in{i}" for i in axes})
+            table = table.select("*", *[F.floor(F.col(f"_c{i}") / 8).alias(f"_up{i}") for i in axes])
+            for i in axes:
+                inside = inside & (F.col(f"_up{i}") == F.col(f"_in{i}"))
+        gaps = [(F.col(f"_lo{i}") - F.col(f"_p{i}"), F.col(f"_p{i}") - F.col(f"_hi{i}")) for i in axes]
+        least = sum((F.pow(F.greatest(a, b, F.lit(0.0)), 2) for a, b in gaps), F.lit(0.0))
+        most = sum((F.pow(F.greatest(F.abs(a), F.abs(b)), 2) for a, b in gaps), F.lit(0.0))
+        ahead = cut_lineage(
+            ahead.join(table, inside).withColumns({"_least": least, "_most": most})
+            .withColumn("_bound", F.min("_most").over(of_place))
+            .where(F.col("_least") <= F.col("_bound") * (1 + 1e-9))
+            .select(*places.columns, *[f"_p{i}" for i in axes], *[f"_c{i}" for i in axes]))
+    leaf = leaves.withColumnsRenamed({f"_c{i}": f"_in{i}" for i in axes})
+    inside = F.col("kind") == F.col("_kind")
+    for i in axes:
+        inside = inside & (F.col(f"_c{i}") == F.col(f"_in{i}"))
+    km = haversine_km(F.col("_lat"), F.col("_lon"), F.col("elat"), F.col("elon"))
+    return (ahead.join(leaf, inside).select(*places.columns, km.alias("km"), "street_id", *carry)
+            .groupBy(*places.columns).agg(F.min(F.struct("km", "street_id", *carry)).alias(out)))
+
+
+#: Locations without a start, or an end, within the radius look this many times as far before they search the globe.
+WIDER = (2, 8)
 
 
 def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -375,61 +327,25 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     ``nearest_start``, ``nearest_end`` (structs of km, street_id, carried
     columns) and ``scan`` (the chosen one).
     """
-    grid = Grid(radius_km)
+    cells = prepare_cells(streets, radius_km, carry, broadcast_limit)
+    # The nearest endpoint is the nearest of its own kind; what remains is the nearest of the other kind.
+    near = _search_locations(points, lat, lon, cells, radius_km, (*carry, "kind"), "_near")
+    near = cut_lineage(near.where("_near IS NOT NULL"))
+    grids = [Grid(radius_km, parts) for parts in SEARCH_PARTS] + [Grid(radius_km * times) for times in WIDER]
     ends = street_endpoints(streets, carry=carry)
-    cells = cell_table(ends, grid, carry)
-    located = _locate(spread(points), lat, lon, grid)
-    joined = _join_cells(located, cells, "inner", broadcast_limit)
-    helpers = ["eps", "_rlat", "_rlon", "_clat", "_dlon"]
-    keep = [c for c in joined.columns if c not in helpers]
-    pair = F.struct(_nearest_in_cell(lat, lon, radius_km, carry, START).alias("s"),
-                    _nearest_in_cell(lat, lon, radius_km, carry, END).alias("e"))
-    near = (joined.withColumn("_pair", pair)
-            .select(*keep, F.explode(F.filter(F.array(F.col("_pair")), lambda p: p["s"].isNotNull() | p["e"].isNotNull()))
-                    .alias("_p"))
-            .select(*keep, F.col("_p.s").alias("_s"), F.col("_p.e").alias("_e"))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-
-    # Matched rows missing one kind within the radius: resolve per distinct location and kind.
-    # The street found within the radius bounds the search when it has a valid endpoint of
-    # the missing kind; one job then resolves every bounded location at once.
-    missing = near.where(F.col("_s").isNull() | F.col("_e").isNull()).select(
-        F.col(lat).alias("lat"), F.col(lon).alias("lon"),
-        F.when(F.col("_s").isNull(), F.lit(START)).otherwise(F.lit(END)).alias("kind"),
-        F.coalesce(F.col("_s.street_id"), F.col("_e.street_id")).alias("_via")).distinct()
-    own = ends.select(F.col("street_id").alias("_via"), F.col("kind").alias("kind"),
-                      F.col("elat").alias("_blat"), F.col("elon").alias("_blon"))
-    own, _ = broadcast_if_small(own, 40, broadcast_limit)
-    bound = haversine_km(F.col("lat"), F.col("lon"), F.col("_blat"), F.col("_blon"))
-    level = F.greatest(F.ceil(F.log2(bound / radius_km)), F.lit(1)).cast("int")
-    missing = cut_lineage(missing.join(own, ["_via", "kind"], "left")
-                          .select("lat", "lon", "kind", F.when(F.col("_blat").isNotNull(), level).alias("level"))
-                          .groupBy("lat", "lon", "kind").agg(F.min("level").alias("level")))
-    parts = []
-    levels = [r[0] for r in missing.where(F.col("level").isNotNull()).select("level").distinct().collect()]
-    if levels:
-        parts.append(_nearest_within_levels(missing.where(F.col("level").isNotNull()), ends, radius_km, levels,
-                                            carry, broadcast_limit))
-    unbounded = missing.where(F.col("level").isNull()).select("lat", "lon", "kind")
-    far_open = _nearest_beyond(unbounded, ends, radius_km, carry, broadcast_limit=broadcast_limit)
-    if far_open is not None:
-        parts.append(far_open)
-    far = None
-    for part in parts:
-        far = part if far is None else far.unionByName(part)
-
-    res = near
-    if far is not None:
-        far, _ = broadcast_if_small(far, 96, broadcast_limit)
-        for kind, name in ((START, "_s"), (END, "_e")):
-            f = far.where(F.col("kind") == kind).select(
-                F.col("lat").alias(f"{name}lat"), F.col("lon").alias(f"{name}lon"), F.col("best").alias(f"{name}far"))
-            res = (res.join(f, (F.col(lat) == F.col(f"{name}lat")) & (F.col(lon) == F.col(f"{name}lon"))
-                            & F.col(name).isNull(), "left")
-                   .withColumn(name, F.coalesce(F.col(name), F.col(f"{name}far")))
-                   .drop(f"{name}lat", f"{name}lon", f"{name}far"))
-
-    pick = F.when(F.col("_s").isNull(), F.col("_e")).when(F.col("_e").isNull(), F.col("_s")).when(
-        F.col("_e.street_id") > F.col("_s.street_id"), F.col("_e")).otherwise(F.col("_s"))
-    return (res.withColumn("scan", pick)
-            .withColumnRenamed("_s", "nearest_start").withColumnRenamed("_e", "nearest_end"))
+    wider = [cell_table(ends, grid, carry) for grid in grids[len(cells):]]
+    wanted = near.select("_lat", "_lon", (F.lit(START + END) - F.col("_near.kind")).alias("_kind"))
+    other = cut_lineage(_search(wanted, cells + wider, grids, carry, "_other"))
+    far = other.where("_other IS NULL").drop("_other")
+    if not far.isEmpty():
+        other = other.where("_other IS NOT NULL").unionByName(cut_lineage(_nearest_anywhere(far, ends, carry, "_other")))
+
+    own = F.struct(*[F.col(f"_near.{c}").alias(c) for c in ("km", "street_id", *carry)])
+    both = near.join(other.drop("_kind"), ["_lat", "_lon"], "left").select(
+        "_lat", "_lon", *[F.when(F.col("_near.kind") == kind, own).otherwise(F.col("_other")).alias(name)
+                          for kind, name in ((START, "nearest_start"), (END, "nearest_end"))])
+    start, end = F.col("nearest_start"), F.col("nearest_end")
+    pick = F.when(start.isNull(), end).when(end.isNull(), start).when(
+        end["street_id"] > start["street_id"], end).otherwise(start)
+    at = (F.col(lat) == F.col("_lat")) & (F.col(lon) == F.col("_lon"))
+    return points.join(both.withColumn("scan", pick), at).drop("_lat", "_lon")

@@ -148,3 +148,14 @@ def test_scan_order_without_a_bound_searches_outwards(spark):
     assert r["nearest_start"]["street_id"] == 10 and r["nearest_end"]["street_id"] == 11
     assert abs(r["nearest_end"]["km"] - 100.0755) < 0.001
     assert (r["scan"]["street_id"], r["scan"]["wordrating"]) == (11, "fair")
+
+
+def test_far_streets_equal_exhaustive_search(spark):
+    # Made-up points: a town, some places with swapped coordinates, and one at 0/0.
+    rng = random.Random(5)
+    town = [(i, 44 + rng.random() / 5, -79 + rng.random() / 5) for i in range(400)]
+    places = [(-79 + rng.random(), 44 + rng.random(), 1) for _ in range(20)] + [(0.0, 0.0, 1), (44.1, -78.0, 1)]
+    ends = spark.createDataFrame([(*s, 1) for s in town] + [(999, 0.0, 0.0, 0)], "street_id long, elat double, elon double, kind int")
+    found = spatial._nearest_anywhere(spark.createDataFrame(places, "_lat double, _lon double, _kind int"), ends, (), "street")
+    got = {(r["_lat"], r["_lon"]): r["street"]["street_id"] for r in found.collect()}
+    assert got == {(la, lo): min((_km(la, lo, *s[1:]), s[0]) for s in town)[1] for la, lo, _ in places}

@@ -55,6 +55,19 @@ def test_a_crowded_place_is_searched_once(spark):
     assert spatial.nearest_street(a, s, cells=cells).where("nearest.street_id = 10").count() == 501
 
 
+def test_a_dense_map_gives_a_location_no_more_to_search(spark):
+    # Made-up maps of one town, the second with 64 times as many streets.
+    rng = random.Random(8)
+    point = lambda: (44 + rng.random() / 50, -79 + rng.random() / 50)
+    acc = [(i, *point()) for i in range(50)]
+    for n in (100, 6400):
+        streets = [(i, *map(repr, point() + point()), "good") for i in range(n)]
+        first = spatial.prepare_cells(_streets(spark, streets))[0]
+        assert first.count() / first.select("_cband", "_ccol").distinct().count() < 30
+        got = [(i, None if s is None else s[0]) for i, s in _nearest(spark, acc, streets)]
+        assert got == _brute(acc, streets, 0.3)
+
+
 def test_no_streets(spark):
     assert _nearest(spark, [(1, 40.7, -74.0)], []) == [(1, None)]
 

@@ -54,3 +54,10 @@ def test_haversine_known_distances(spark):
     got = _one(spark, rows, "a double, b double, c double, d double",
                haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")))
     assert [round(x, 6) for x in got] == [0.289107, 0.300226, 0.555975]
+
+
+def test_accident_day_is_cast_instead_of_read_by_a_pattern(spark):
+    df = spark.createDataFrame([("2/29/2016",), ("2/29/2015",), ("2016-02-29",), ("2015-02-30",), ("2016-2-9",)], "v string")
+    days = df.select(accident_day(F.col("v")).alias("day"))
+    assert [str(r["day"]) for r in days.collect()] == ["2016-02-29", "None", "2016-02-29", "None", "None"]
+    assert "gettimestamp" not in days._jdf.queryExecution().optimizedPlan().toString().lower()

@@ -15,17 +15,16 @@ accident-street pair, so the match is an equi-join on grid cells:
   under its own cell.
 * Every distinct accident location keeps its nearest endpoint among those of
   its cell. On a dense map locations first look only a small part of the radius
-  around them, where there are few endpoints; those that find none look four
-  times as far, up to the radius. The denser the map, the smaller the first
+  around them, where there are few endpoints; those that find none look further,
+  up to the radius. The denser the map, the smaller the first
   part, so a location meets about as many endpoints on any map.
 * Accidents then take the result of their location. A place with a large share
   of all accidents is searched once.
 
 ``scan_order_streets`` also needs the nearest start and the nearest end even
-when one of them lies outside the radius. Locations that lack one look further
-out in the same way; the few whose street lies far away (a misplaced point)
-find it by halving the globe into ever smaller cubes, of which they follow only
-those that can hold it.
+when one of them lies outside the radius. One search finds both; the few
+locations that lack one within the radius find it by halving the globe into ever
+smaller cubes, of which they follow only those that can hold it.
 """
 
 from __future__ import annotations
@@ -149,41 +148,51 @@ def first_endpoints(endpoints: DataFrame, carry: tuple[str, ...] = ("wordrating"
     return first.select("elat", "elon", "kind", "_street.*")
 
 
+def cell_number(band: Column, col: Column) -> Column:
+    """A cell as one number, which sorts much faster than two columns."""
+    return F.shiftleft(band, 32) + col
+
+
 def cell_table(endpoints: DataFrame, grid: Grid) -> DataFrame:
-    """One row (_cband, _ccol, endpoint) per occupied cell and endpoint filed under it."""
-    return endpoint_cells(endpoints, grid).withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol")
+    """One row (_cband, _ccol, _ccell, endpoint) per occupied cell and endpoint filed under it."""
+    cells = endpoint_cells(endpoints, grid).withColumnRenamed("band", "_cband").withColumnRenamed("col", "_ccol")
+    return cells.withColumn("_ccell", cell_number(F.col("_cband"), F.col("_ccol")))
 
 
 def _locate(points: DataFrame, lat: str, lon: str, grid: Grid) -> DataFrame:
-    """Add the row's band and cell, and its band's longitude gap."""
+    """Add the number of the row's cell, and its band's longitude gap."""
     ok = valid_point(F.col(lat), F.col(lon))
     bands = grid.band_table(points.sparkSession).select(
         F.col("band").alias("_whole"), F.col("gap").alias("_dlon"), F.col("n").alias("_n"))
     located = points.withColumn("_band", F.when(ok, grid.band(F.col(lat))))
     located = located.join(bands, F.floor(F.col("_band") / grid.parts) == F.col("_whole"), "left").drop("_whole")
-    return (located
-            .withColumn("_col", F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n")))
-            .drop("_n"))
+    col = F.pmod(F.floor((F.col(lon) + 180.0) / (F.lit(360.0) / F.col("_n"))), F.col("_n"))
+    return located.withColumn("_cell", cell_number(F.col("_band"), col)).drop("_band", "_n")
 
 
-#: Each search looks this many times as far as the one before.
+#: Each search looks this many times as far as the one before, but the second only twice as far as the first.
 STEP = 4
 #: Endpoints that the cells of the first search may hold on average, where endpoints lie.
 _FIRST_ENDPOINTS = 2.0
 
 
 def search_grids(radius_km: float, searches: int) -> list[Grid]:
-    """The grid of each search, from the nearest surroundings to the whole radius."""
-    return [Grid(radius_km, STEP ** i) for i in reversed(range(searches))]
+    """The grid of each search, from the nearest surroundings to the whole radius: one, or at least three."""
+    parts = [STEP ** i for i in reversed(range(max(searches - 1, 1)))]
+    if searches > 1:
+        # Most places that the first search leaves find their street just beyond it.
+        parts.insert(1, parts[0] // 2)
+    return [Grid(radius_km, n) for n in parts]
 
 
 def searches_for(endpoints: DataFrame, radius_km: float) -> int:
     """How many searches keep the first one's cells small, from the number of endpoints around a typical endpoint."""
     located = _locate(endpoints, "elat", "elon", Grid(radius_km))
     n = F.col("count").cast("double")
-    around = located.groupBy("_band", "_col").count().agg(F.sum(n * n) / F.sum(n)).first()[0] or 0.0
+    around = located.groupBy("_cell").count().agg(F.sum(n * n) / F.sum(n)).first()[0] or 0.0
     # A cell of the next smaller grid holds an endpoint for every STEP * STEP of them.
-    return 1 + max(0, math.ceil(math.log(max(around, 1.0) / _FIRST_ENDPOINTS, STEP * STEP)))
+    steps = math.ceil(math.log(max(around, 1.0) / _FIRST_ENDPOINTS, STEP * STEP))
+    return steps + 2 if steps > 0 else 1
 
 
 def prepare_cells(streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -207,57 +216,59 @@ def _tasks(spark: SparkSession) -> int:
 
 def _by_cell(cells: DataFrame) -> DataFrame:
     """Keep the endpoints of a cell together, so that joins with the persisted table need not move them again."""
-    return cells.repartition(_tasks(cells.sparkSession), "_cband", "_ccol").sortWithinPartitions("_cband", "_ccol")
+    return cells.repartition(_tasks(cells.sparkSession), "_ccell").sortWithinPartitions("_ccell")
 
 
-def _nearest_in_cells(places: DataFrame, cells: DataFrame, grid: Grid, carry: tuple[str, ...], out: str) -> DataFrame:
-    """Add ``out`` = (km, street_id, carried columns) of the nearest endpoint within the grid's part of
+def _nearest_in_cells(places: DataFrame, cells: DataFrame, grid: Grid, carry: tuple[str, ...],
+                      outs: dict[str, int | None]) -> DataFrame:
+    """Add structs (km, street_id, carried columns) of the nearest endpoint within the grid's part of
     the radius to distinct places (_lat, _lon), or null; ties to the lowest street_id.
 
-    Places with a column ``_kind`` only look for endpoints of that kind. A test in
-    plain arithmetic (latitude gap, and longitude gap wrapping at the
-    antimeridian) comes before the exact distance.
+    ``outs`` names the structs, each with the kind of endpoint that it is limited
+    to, or None. A test in plain arithmetic (latitude gap, and longitude gap
+    wrapping at the antimeridian) comes before the exact distance.
     """
     reach = grid.radius_km / grid.parts
     dlat_max = math.degrees(reach / EARTH_RADIUS_KM) * (1 + 1e-6) + 1e-9
     dlon = F.abs(F.col("elon") - F.col("_lon"))
-    at = ((F.col("_band") == F.col("_cband")) & (F.col("_col") == F.col("_ccol"))
+    at = ((F.col("_cell") == F.col("_ccell"))
           & (F.abs(F.col("elat") - F.col("_lat")) <= dlat_max) & (F.least(dlon, 360.0 - dlon) <= F.col("_dlon")))
-    if "_kind" in places.columns:
-        at = at & (F.col("kind") == F.col("_kind"))
     pairs = _locate(places, "_lat", "_lon", grid).join(cells, at, "left")
     km = haversine_km(F.col("_lat"), F.col("_lon"), F.col("elat"), F.col("elon"))
-    # The cell is part of the key so that the rows stay where the join has put them.
-    return (pairs.select("_band", "_col", *places.columns, km.alias("km"), "street_id", *carry)
-            .groupBy("_band", "_col", *places.columns)
-            .agg(F.min(F.when(F.col("km") <= reach, F.struct("km", "street_id", *carry))).alias(out))
-            .drop("_band", "_col"))
-
-
-def _search(places: DataFrame, cells: list[DataFrame], grids: list[Grid], carry: tuple[str, ...], out: str) -> DataFrame:
-    """``_nearest_in_cells`` on one grid after the other; each place stops at the first that has an endpoint for it."""
-    found, done = F.col(out).isNotNull(), []
+    end, near = F.struct("km", "street_id", *carry), F.col("km") <= reach
+    # The cell is part of the key so that the rows stay where the join has put them; last, as it tells few places apart.
+    return (pairs.select("_cell", *places.columns, km.alias("km"), "street_id", "kind", *carry)
+            .groupBy(*places.columns, "_cell")
+            .agg(*[F.min(F.when(near if kind is None else near & (F.col("kind") == kind), end)).alias(out)
+                   for out, kind in outs.items()])
+            .drop("_cell"))
+
+
+def _search(places: DataFrame, cells: list[DataFrame], grids: list[Grid], carry: tuple[str, ...],
+            outs: dict[str, int | None]) -> DataFrame:
+    """``_nearest_in_cells`` on one grid after the other; each place stops at the first that has all it looks for."""
+    found, done = reduce(Column.__and__, [F.col(out).isNotNull() for out in outs]), []
     for grid, table in zip(grids, cells, strict=True):
         # Kept, since both what is found and what is not are read from it, and the search would run for each.
-        near = _nearest_in_cells(places, table, grid, carry, out).persist(StorageLevel.MEMORY_AND_DISK)
+        near = _nearest_in_cells(places, table, grid, carry, outs).persist(StorageLevel.MEMORY_AND_DISK)
         done.append(near.where(found))
-        places = near.where(~found).drop(out)
+        places = near.where(~found).drop(*outs)
     done[-1] = near
     return reduce(DataFrame.unionByName, done)
 
 
 def _search_locations(points: DataFrame, lat: str, lon: str, cells: list[DataFrame], radius_km: float,
-                      carry: tuple[str, ...], out: str) -> DataFrame:
-    """(_lat, _lon, ``out``): the nearest endpoint, or null, of every distinct valid location of ``points``."""
+                      carry: tuple[str, ...], *outs: str, **of_kind: int) -> DataFrame:
+    """(_lat, _lon, ...): the nearest endpoint (``outs``) or the nearest ``of_kind``, or null, of every distinct valid location."""
     places = points.where(valid_point(F.col(lat), F.col(lon))).select(
         F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).repartition(_tasks(points.sparkSession), "_lat", "_lon").distinct()
-    return _search(places, cells, search_grids(radius_km, len(cells)), carry, out)
+    return _search(places, cells, search_grids(radius_km, len(cells)), carry, dict.fromkeys(outs) | of_kind)
 
 
 def nearest_street(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                    lat: str = "latitude", lon: str = "longitude", keep_unmatched: bool = True,
                    carry: tuple[str, ...] = ("wordrating",), out: str = "nearest",
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, cells: DataFrame | None = None) -> DataFrame:
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, cells: list[DataFrame] | None = None) -> DataFrame:
     """Add struct ``out`` = (km, street_id, carried columns) of the street owning the
     nearest valid endpoint within ``radius_km`` (inclusive), ties to the lowest street_id.
 
@@ -335,14 +346,10 @@ def _nearest_anywhere(places: DataFrame, endpoints: DataFrame, carry: tuple[str,
             .groupBy(*places.columns).agg(F.min(F.struct("km", "street_id", *carry)).alias(out)))
 
 
-#: Locations without a start, or an end, within the radius look this many times as far before they search the globe.
-WIDER = (2, 8)
-
-
 def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
                        lat: str = "latitude", lon: str = "longitude",
                        carry: tuple[str, ...] = ("wordrating",),
-                       broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                       broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, cells: list[DataFrame] | None = None) -> DataFrame:
     """The street choice of a scan over the street file kept in order.
 
     For a row with some valid endpoint within the radius, S is the street with
@@ -351,25 +358,21 @@ def scan_order_streets(points: DataFrame, streets: DataFrame, radius_km: float =
     whichever of S and E has the greater street_id (file order), even when
     that street lies outside the radius. Other rows are dropped. Adds
     ``nearest_start``, ``nearest_end`` (structs of km, street_id, carried
-    columns) and ``scan`` (the chosen one).
+    columns) and ``scan`` (the chosen one). ``cells`` is as in ``nearest_street``.
     """
-    cells = prepare_cells(streets, radius_km, carry, broadcast_limit)
-    # The nearest endpoint is the nearest of its own kind; what remains is the nearest of the other kind.
-    near = _search_locations(points, lat, lon, cells, radius_km, (*carry, "kind"), "_near")
-    near = cut_lineage(near.where("_near IS NOT NULL"))
-    grids = search_grids(radius_km, len(cells)) + [Grid(radius_km * times) for times in WIDER]
-    ends = first_endpoints(street_endpoints(streets, carry=carry), carry)
-    wider = [cell_table(ends, grid) for grid in grids[len(cells):]]
-    wanted = near.select("_lat", "_lon", (F.lit(START + END) - F.col("_near.kind")).alias("_kind"))
-    other = cut_lineage(_search(wanted, cells + wider, grids, carry, "_other"))
-    far = other.where("_other IS NULL").drop("_other")
+    if cells is None:
+        cells = prepare_cells(streets, radius_km, carry, broadcast_limit)
+    kinds = {"nearest_start": START, "nearest_end": END}
+    both = _search_locations(points, lat, lon, cells, radius_km, carry, **kinds)
+    both = cut_lineage(both.where("nearest_start IS NOT NULL OR nearest_end IS NOT NULL"))
+    # Where only one kind lies within the radius, the other is looked for everywhere.
+    far = both.where("nearest_start IS NULL OR nearest_end IS NULL").select(
+        "_lat", "_lon", F.when(F.col("nearest_start").isNull(), START).otherwise(END).alias("_kind"))
     if not far.isEmpty():
-        other = other.where("_other IS NOT NULL").unionByName(cut_lineage(_nearest_anywhere(far, ends, carry, "_other")))
-
-    own = F.struct(*[F.col(f"_near.{c}").alias(c) for c in ("km", "street_id", *carry)])
-    both = near.join(other.drop("_kind"), ["_lat", "_lon"], "left").select(
-        "_lat", "_lon", *[F.when(F.col("_near.kind") == kind, own).otherwise(F.col("_other")).alias(name)
-                          for kind, name in ((START, "nearest_start"), (END, "nearest_end"))])
+        ends = first_endpoints(street_endpoints(streets, carry=carry), carry)
+        other = cut_lineage(_nearest_anywhere(far, ends, carry, "_other")).drop("_kind")
+        both = both.join(other, ["_lat", "_lon"], "left").select(
+            "_lat", "_lon", *[F.coalesce(name, "_other").alias(name) for name in kinds])
     start, end = F.col("nearest_start"), F.col("nearest_end")
     pick = F.when(start.isNull(), end).when(end.isNull(), start).when(
         end["street_id"] > start["street_id"], end).otherwise(start)

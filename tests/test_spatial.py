@@ -68,6 +68,21 @@ def test_a_dense_map_gives_a_location_no_more_to_search(spark):
         assert got == _brute(acc, streets, 0.3)
 
 
+def test_one_search_finds_the_nearest_start_and_the_nearest_end(spark):
+    # Made-up streets of one town; both choices of a street may share their cells.
+    rng = random.Random(9)
+    point = lambda: (44 + rng.random() / 50, -79 + rng.random() / 50)
+    acc, streets = [(i, *point()) for i in range(80)], [(i, *map(repr, point() + point()), "good") for i in range(60)]
+    a, s = spark.createDataFrame(acc, ACC), _streets(spark, streets)
+    cells = spatial.prepare_cells(s)
+    both = spatial._search_locations(a, "latitude", "longitude", cells, 0.3, (), start=spatial.START, end=spatial.END)
+    got = {r["_lat"]: tuple(r[kind] and r[kind]["street_id"] for kind in ("start", "end")) for r in both.collect()}
+    want = [[sid for _, sid in _brute(acc, [(i, *2 * xy[at:at + 2], w) for i, *xy, w in streets], 0.3)] for at in (0, 2)]
+    assert got == {la: found for (_, la, _), found in zip(acc, zip(*want))}
+    shared, own = (spatial.scan_order_streets(a, s, cells=c).select("id", "scan.street_id") for c in (cells, None))
+    assert sorted(shared.collect()) == sorted(own.collect())
+
+
 def test_no_streets(spark):
     assert _nearest(spark, [(1, 40.7, -74.0)], []) == [(1, None)]
 

@@ -115,8 +115,9 @@ def match_mode_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched rows where the nearest-street rule and the file-order rule pick different streets."""
     segs = tables.segments(spark, data_dir)
     c = tables.collisions(spark, data_dir).select("collision_id", "latitude", "longitude")
-    near = spatial.nearest_street(c, segs, RADIUS_KM, keep_unmatched=False)
-    both = spatial.scan_order_streets(near, segs, RADIUS_KM)
+    cells = spatial.prepare_cells(segs, RADIUS_KM)
+    near = spatial.nearest_street(c, segs, RADIUS_KM, keep_unmatched=False, cells=cells)
+    both = spatial.scan_order_streets(near, segs, RADIUS_KM, cells=cells)
     diff = both.where(F.col("scan.street_id") != F.col("nearest.street_id"))
     # Both endpoints of the scan-order street, to measure its nearer valid one.
     ends = segs.select(

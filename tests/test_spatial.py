@@ -6,6 +6,7 @@ import math
 import random
 
 from roadrisk.operators import spatial
+from roadrisk.plans import match
 
 ACC = "id long, latitude double, longitude double"
 STREETS = "street_id long, startx string, starty string, endx string, endy string, wordrating string"
@@ -95,6 +96,16 @@ def test_scan_order_picks_later_street_even_outside_radius(spark):
     assert round(r["nearest_end"]["km"], 6) == 0.555975
 
 
+def test_disagreements_prepare_the_street_cells_once(spark, tmp_path, monkeypatch):
+    streets = [(10, "40.701", "-74.0", "40.71", "-74.0", "good"), (11, "40.72", "-74.0", "40.705", "-74.0", "poor")]
+    _streets(spark, streets).write.parquet(f"{tmp_path}/segments.parquet")
+    spark.createDataFrame([(1, 40.7, -74.0)], ACC).withColumnRenamed("id", "collision_id").write.parquet(f"{tmp_path}/collisions.parquet")
+    prepare, built = spatial.prepare_cells, []
+    monkeypatch.setattr(spatial, "prepare_cells", lambda *args: built.append(args) or prepare(*args))
+    r = match.match_mode_disagreements(spark, str(tmp_path)).collect()
+    assert [(x["nearest_street_id"], x["scan_street_id"]) for x in r] == [(10, 11)] and len(built) == 1
+
+
 def test_shuffled_cells_give_the_same_streets(spark):
     rng = random.Random(2)
     a = spark.createDataFrame([(i, 44 + rng.random() / 50, -79 + rng.random() / 50) for i in range(200)], ACC)
